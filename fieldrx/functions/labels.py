@@ -35,6 +35,13 @@ PRIORITY = {"high": "High", "medium": "Medium", "med": "Medium", "low": "Low"}
 PRODUCTS = ["Glytrava", "Semavex", "Oralyn", "Lirafit", "Basalin", "Rapidose", "Degluron", "Somavita"]
 PRODUCT = {name.lower(): name for name in PRODUCTS}
 
+# Competitor products named in visit notes, with the generic mention last.
+COMPETITOR_NAMES = ["Tirzolo", "Zephrane", "Dulacet", "a biosimilar"]
+
+# Cities that visit notes mention.
+CITY_NAMES = ["Nordby", "Vesterhavn", "Kalmstad", "Fjellvik", "Sundholm", "Ravnsborg", "Ekeby", "Storåsen",
+              "Lahtinen", "Havsö"]
+
 # Sales regions of the territory snapshot and of the notes.
 REGIONS = ["Nordics", "DACH", "Benelux", "Iberia", "UK & Ireland"]
 REGION = {name.lower(): name for name in REGIONS}

@@ -128,16 +128,15 @@ def _quote_literal(name: Column) -> Column:
     return F.concat(F.lit("(?iu)\\Q"), F.replace(name, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
 
 
-def redact_text(notes: DataFrame, lexicon: DataFrame, id_col: str = "note_id", text_col: str = "note_text",
-                out_col: str = "redacted_text", include_short_names: bool | None = None) -> DataFrame:
-    """Replace master names, then emails, then phone numbers in a text column.
+def candidate_names(texts: DataFrame, lexicon: DataFrame, id_col: str, text_col: str,
+                    include_short_names: bool | None = None) -> DataFrame:
+    """``(id_col, _cands)``: lexicon entries that may occur in each text.
 
-    Names match case-insensitively as substrings, longer names first. ``notes``
-    must have one row per ``id_col``. ``include_short_names`` forces the n-gram
-    path for names without an inner word on or off; by default it runs only when
-    such names exist.
+    Candidates share a key with the text; callers verify them with ``instr``.
+    ``include_short_names`` forces the n-gram path for entries without an
+    inner word on or off; by default it runs only when such entries exist.
     """
-    base = notes.select(id_col, F.lower(F.col(text_col)).alias("_lc"))
+    base = texts.select(id_col, F.lower(F.col(text_col)).alias("_lc"))
     anchored = lexicon.where(F.col("anchor_key").isNotNull()).select("anchor_key", "name_lc")
     cands = (
         base.select(id_col, F.explode(_anchor_keys(F.col("_lc"))).alias("anchor_key"))
@@ -153,10 +152,25 @@ def redact_text(notes: DataFrame, lexicon: DataFrame, id_col: str = "note_id", t
             .join(short, "prefix_key")
             .select(id_col, "name_lc")
         )
-    per_note = cands.groupBy(id_col).agg(F.collect_set("name_lc").alias("_cands"))
+    return cands.groupBy(id_col).agg(F.collect_set("name_lc").alias("_cands"))
+
+
+def found_names(text: Column, cands: Column) -> Column:
+    """The candidates that occur in ``text`` (case-insensitive substring)."""
+    lc_text = F.lower(text)
+    return F.filter(F.coalesce(cands, F.array().cast("array<string>")), lambda n: F.instr(lc_text, n) > 0)
+
+
+def redact_text(notes: DataFrame, lexicon: DataFrame, id_col: str = "note_id", text_col: str = "note_text",
+                out_col: str = "redacted_text", include_short_names: bool | None = None) -> DataFrame:
+    """Replace master names, then emails, then phone numbers in a text column.
+
+    Names match case-insensitively as substrings, longer names first. ``notes``
+    must have one row per ``id_col``.
+    """
+    per_note = candidate_names(notes, lexicon, id_col, text_col, include_short_names)
     joined = notes.join(per_note, id_col, "left")
-    lc_text = F.lower(F.col(text_col))
-    found = F.filter(F.coalesce(F.col("_cands"), F.array().cast("array<string>")), lambda n: F.instr(lc_text, n) > 0)
+    found = found_names(F.col(text_col), F.col("_cands"))
     longest_first = F.transform(
         F.sort_array(F.transform(found, lambda n: F.struct((-F.length(n)).alias("k"), n.alias("n")))),
         lambda s: s["n"],
@@ -165,8 +179,43 @@ def redact_text(notes: DataFrame, lexicon: DataFrame, id_col: str = "note_id", t
         longest_first, F.col(text_col),
         lambda acc, n: F.regexp_replace(acc, _quote_literal(n), F.lit(NAME_TOKEN)),
     )
-    redacted = F.regexp_replace(F.regexp_replace(named, EMAIL, EMAIL_TOKEN), PHONE, PHONE_TOKEN)
-    return joined.withColumn(out_col, redacted).drop("_cands")
+    return joined.withColumn(out_col, redact_patterns(named)).drop("_cands")
+
+
+def pii_leaks(outputs: Mapping[str, DataFrame], prescribers: DataFrame) -> DataFrame:
+    """Rows of each output whose text holds a master name or email, or any email or phone.
+
+    Each row is read as the text of its string columns. Equal texts are counted
+    once with their multiplicity, and the master names and emails are found
+    with the same keyed join as redaction, so the audit scales with the data.
+    """
+    names = name_lexicon(prescribers)
+    emails = prescribers.select(strip_ws("email").alias("e")).where(has_text("e")).select(
+        F.lower("e").alias("name_lc")).distinct()
+    lexicon = names.unionByName(emails.select(
+        "name_lc", F.lit(None).cast("string").alias("anchor_key"),
+        F.substring("name_lc", 1, SHORT_NAME_PREFIX).alias("prefix_key")).where(
+        ~F.col("name_lc").rlike(EMAIL)))
+    parts = []
+    for output_name, df in outputs.items():
+        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        text = F.concat_ws("\n", *[F.col(c) for c in cols]) if cols else F.lit("")
+        texts = df.select(text.alias("_text")).groupBy("_text").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+            "_id", F.sha2(F.col("_text"), 256))
+        cands = candidate_names(texts, lexicon, "_id", "_text")
+        j = texts.join(cands, "_id", "left")
+        # A masked email keeps only its domain behind asterisks; that is not
+        # personal data, so the asterisks are dropped before the detectors run.
+        unmasked = F.regexp_replace(F.col("_text"), r"\*+@", "@")
+        leak = (F.size(found_names(F.col("_text"), F.col("_cands"))) > 0) | unmasked.rlike(EMAIL) | unmasked.rlike(PHONE)
+        parts.append(j.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_scanned"),
+            F.coalesce(F.sum(F.when(leak, F.col("_n"))), F.lit(0)).cast("bigint").alias("leaks"),
+        ).select(F.lit(output_name).alias("output_name"), "rows_scanned", "leaks"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def redact_patterns(col: Column) -> Column:
