@@ -16,7 +16,10 @@ WS_CHARS = (
     + "".join(chr(c) for c in range(0x2000, 0x200B))
     + "\u2028\u2029\u202f\u205f\u3000"
 )
-WS_CLASS = "".join(f"\\x{{{ord(c):x}}}" for c in WS_CHARS)
+# The same set as a regular-expression class body: Java's whitespace property
+# plus the four no-break and next-line characters it leaves out. A property
+# test is several times faster than a long list of single characters.
+WS_CLASS = "\\p{javaWhitespace}\\x{85}\\x{a0}\\x{2007}\\x{202f}"
 WS = f"[{WS_CLASS}]"
 NOT_WS = f"[^{WS_CLASS}]"
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldrx.functions.labels import canonical
 from fieldrx.functions.text import collapse_ws, has_text, is_blank, strip_ws
+from fieldrx.operators.layout import target_partitions
 
 MIN_QUANTITY, MAX_QUANTITY = 1, 60
 
@@ -167,8 +168,15 @@ def curate_territories(territories: DataFrame) -> DataFrame:
 
 
 def usable_notes(notes: DataFrame) -> DataFrame:
-    """Notes with real text, one row per note id (repeated rows are copies)."""
-    return notes.where(has_text("note_text")).drop("loaded_at").distinct()
+    """Notes with real text, one row per note id (repeated rows are copies).
+
+    Rows are hash-partitioned on ``note_id`` at the session's parallelism:
+    the deduplication then needs no further shuffle, and the text work that
+    follows (redaction, tokenising) is spread over all cores rather than the
+    few partitions a small table would otherwise be coalesced into.
+    """
+    usable = notes.where(has_text("note_text")).drop("loaded_at")
+    return usable.repartition(target_partitions(usable), "note_id").dropDuplicates(["note_id"])
 
 
 def curate_notes(notes: DataFrame, golden: DataFrame) -> DataFrame:

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldrx.functions.dates import AS_OF, end_of_day_utc
-from fieldrx.functions.text import DETECTORS, EMAIL, PHONE, WS, contains_match, full_match, has_text, strip_ws
+from fieldrx.operators.layout import spread
+from fieldrx.functions.text import DETECTORS, EMAIL, PHONE, WS, WS_CLASS, contains_match, full_match, has_text, strip_ws
 
 NAME_TOKEN, EMAIL_TOKEN, PHONE_TOKEN = "[NAME]", "[EMAIL]", "[PHONE]"
 CLEARED_ROLES = ("medical_affairs", "data_steward")
 KEY_SEP = "\u0001"
+KEY_END = "\u0002"
 SHORT_NAME_PREFIX = 3
 
 
@@ -55,7 +57,7 @@ def classify_pii(tables: Mapping[str, DataFrame], detectors: Mapping[str, str] =
                     F.col(nv).alias("n_values"), F.col(f"{c}__{det}__whole").alias("n_whole"),
                     F.col(f"{c}__{det}__emb").alias("n_embedded"),
                 ))
-        parts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
+        parts.append(spread(df.select(*cols)).agg(*aggs).select(F.inline(F.array(*rows))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -108,13 +110,18 @@ def name_lexicon(prescribers: DataFrame, name_col: str = "hcp_full_name") -> Dat
 
 
 def _anchor_keys(text_lc: Column) -> Column:
-    """Keys of every token followed by a 1- and 2-character prefix of the next token."""
-    toks = F.split(text_lc, f"{WS}+")
-    pairs = F.arrays_zip(toks.alias("a"), F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(1))).alias("b"))
-    pairs = F.filter(pairs, lambda z: z["b"].isNotNull())
-    two = F.transform(pairs, lambda z: F.concat(z["a"], F.lit(KEY_SEP), F.substring(z["b"], 1, 2)))
-    one = F.transform(pairs, lambda z: F.concat(z["a"], F.lit(KEY_SEP), F.substring(z["b"], 1, 1)))
-    return F.array_distinct(F.concat(two, one))
+    """Keys of every token followed by a 1- and 2-character prefix of the next token.
+
+    One regular-expression pass rewrites each token that has a successor into
+    its two keys (the successor is read by look-ahead, not consumed), then the
+    result is split into an array. This keeps the work in a JVM string
+    expression instead of per-token lambdas.
+    """
+    token = f"[^{WS_CLASS}]"
+    pattern = f"({token}+)(?={WS}+({token})({token})?)"
+    keyed = F.regexp_replace(text_lc, pattern, f"$1{KEY_SEP}$2$3{KEY_END}$1{KEY_SEP}$2{KEY_END}")
+    parts = F.split(keyed, f"[{WS_CLASS}{KEY_END}]+")
+    return F.array_distinct(F.filter(parts, lambda k: F.instr(k, KEY_SEP) > 0))
 
 
 def _prefix_keys(text_lc: Column) -> Column:
@@ -202,6 +209,7 @@ def pii_leaks(outputs: Mapping[str, DataFrame], prescribers: DataFrame) -> DataF
         text = F.concat_ws("\n", *[F.col(c) for c in cols]) if cols else F.lit("")
         texts = df.select(text.alias("_text")).groupBy("_text").agg(F.count(F.lit(1)).alias("_n")).withColumn(
             "_id", F.sha2(F.col("_text"), 256))
+        texts = spread(texts, "_id")
         cands = candidate_names(texts, lexicon, "_id", "_text")
         j = texts.join(cands, "_id", "left")
         # A masked email keeps only its domain behind asterisks; that is not

@@ -36,6 +36,7 @@ class Context:
         self.windows = TrendWindows(as_of=as_of)
         self.raw = raw or RawTables(spark, data_dir)
         self._lake = lake
+        self._staged: set[str] = set()
 
     @property
     def lake(self) -> Layers:
@@ -115,3 +116,17 @@ class Context:
     # -- publishing --------------------------------------------------------------
     def publish(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         return self.lake.publish(df, layer, name)
+
+    def stage(self, *names: str) -> "Context":
+        """Write the named intermediate tables once and use the written copies from now on.
+
+        For jobs that run several actions over the same intermediate result
+        (the redacted corpus, the golden master): each is computed once, and
+        the written table cuts the lineage of everything built on it.
+        """
+        for name in names:
+            if name in self._staged:
+                continue
+            self.__dict__[name] = self.lake.publish(getattr(self, name), "work", name)
+            self._staged.add(name)
+        return self

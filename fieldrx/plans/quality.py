@@ -137,7 +137,7 @@ def curated_tables(ctx: Context) -> dict[str, DataFrame]:
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule before and after curation, side by side."""
-    ctx = Context(spark, data_dir)
+    ctx = Context(spark, data_dir).stage("golden", "clean_rx", "notes")
     raw = full_report(_raw_tables(ctx), ctx.golden, ctx.as_of)
     cur_tables = curated_tables(ctx)
     cur = full_report(cur_tables, ctx.golden, ctx.as_of, parents=cur_tables)
