@@ -203,6 +203,7 @@ def pii_leaks(outputs: Mapping[str, DataFrame], prescribers: DataFrame) -> DataF
         "name_lc", F.lit(None).cast("string").alias("anchor_key"),
         F.substring("name_lc", 1, SHORT_NAME_PREFIX).alias("prefix_key")).where(
         ~F.col("name_lc").rlike(EMAIL)))
+    include_short = not lexicon.where(F.col("prefix_key").isNotNull()).isEmpty()
     parts = []
     for output_name, df in outputs.items():
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
@@ -210,7 +211,7 @@ def pii_leaks(outputs: Mapping[str, DataFrame], prescribers: DataFrame) -> DataF
         texts = df.select(text.alias("_text")).groupBy("_text").agg(F.count(F.lit(1)).alias("_n")).withColumn(
             "_id", F.sha2(F.col("_text"), 256))
         texts = spread(texts, "_id")
-        cands = candidate_names(texts, lexicon, "_id", "_text")
+        cands = candidate_names(texts, lexicon, "_id", "_text", include_short)
         j = texts.join(cands, "_id", "left")
         # A masked email keeps only its domain behind asterisks; that is not
         # personal data, so the asterisks are dropped before the detectors run.

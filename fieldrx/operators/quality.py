@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from fieldrx.functions.dates import utc_text
 from fieldrx.functions.labels import canonical
 from fieldrx.functions.text import is_blank, strip_ws
+from fieldrx.operators.layout import spread
 
 RESULT_COLUMNS = ["table_name", "rule", "column_name", "checked", "failed", "fail_rate"]
 
@@ -225,7 +226,7 @@ def profile_columns(tables: Mapping[str, DataFrame], exact: bool = True, rsd: fl
                 F.col(f"_d{i}").cast("bigint").alias(dname),
                 _as_text(f"_lo{i}", f.dataType).alias("min_value"), _as_text(f"_hi{i}", f.dataType).alias("max_value"),
             ))
-        parts.append(_agg_rows(df, aggs, rows))
+        parts.append(_agg_rows(spread(df), aggs, rows))
     return _union(parts)
 
 
