@@ -205,28 +205,62 @@ def _as_text(col: str, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def profile_columns(tables: Mapping[str, DataFrame], exact: bool = True, rsd: float = 0.02) -> DataFrame:
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """``(column_name, n_distinct)``: exact distinct non-NULL values of every column.
+
+    Each row is unpivoted once into ``(column, value as text)`` pairs (the text
+    form is one-to-one for these types); partial aggregation collapses repeats
+    on each executor, so only distinct pairs cross the network.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"))
+        for f in df.schema.fields
+    ]))
+    values = df.select(pairs.alias("_p")).select("_p.*").where(F.col("value").isNotNull())
+    return values.distinct().groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_distinct"))
+
+
+def _sketchable(c: Column, dtype: T.DataType) -> Column:
+    """Sketches accept strings, integers and binary; other types are sketched by their text form."""
+    if isinstance(dtype, (T.StringType, T.IntegerType, T.LongType, T.BinaryType)):
+        return c
+    return c.cast("string")
+
+
+def profile_columns(tables: Mapping[str, DataFrame], exact: bool = True, lg_config_k: int = 12) -> DataFrame:
     """Rows, NULLs, distinct values, minimum and maximum of every column.
 
     Minimum and maximum are taken in the column's own order and then written
-    as text. ``exact=False`` swaps the exact distinct count (a shuffle of every
-    column's values) for a HyperLogLog++ sketch computed in the same single pass.
+    as text, in one pass per table. ``exact`` distinct counts come from
+    ``distinct_counts``; otherwise an HLL sketch with 2^lg_config_k buckets
+    (about 1.6% relative error at the default) is built in the same single
+    pass (``approx_distinct``). The sketch is one binary buffer per column, so
+    many columns do not widen the aggregation buffer.
     """
     parts = []
-    dname = "n_distinct" if exact else "approx_distinct"
     for table, df in tables.items():
         aggs, rows = [F.count(F.lit(1)).alias("_n")], []
         for i, f in enumerate(df.schema.fields):
             c = F.col(f.name)
-            distinct = F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)
-            aggs += [F.count(c).alias(f"_c{i}"), distinct.alias(f"_d{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-            rows.append(F.struct(
+            aggs += [F.count(c).alias(f"_c{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
+            if not exact:
+                aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(c, f.dataType), lg_config_k)).alias(f"_d{i}"))
+            fields = [
                 F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
                 F.col("_n").cast("bigint").alias("n_rows"), (F.col("_n") - F.col(f"_c{i}")).cast("bigint").alias("n_nulls"),
-                F.col(f"_d{i}").cast("bigint").alias(dname),
                 _as_text(f"_lo{i}", f.dataType).alias("min_value"), _as_text(f"_hi{i}", f.dataType).alias("max_value"),
-            ))
-        parts.append(_agg_rows(spread(df), aggs, rows))
+            ]
+            if not exact:
+                fields.append(F.coalesce(F.col(f"_d{i}").cast("bigint"), F.lit(0).cast("bigint")).alias("approx_distinct"))
+            rows.append(F.struct(*fields))
+        part = _agg_rows(df, aggs, rows)
+        if exact:
+            counts = distinct_counts(spread(df))
+            part = part.join(counts, "column_name", "left").withColumn(
+                "n_distinct", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint"))
+        dname = "n_distinct" if exact else "approx_distinct"
+        parts.append(part.select("table_name", "column_name", "n_rows", "n_nulls", dname, "min_value", "max_value"))
     return _union(parts)
 
 
