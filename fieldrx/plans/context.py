@@ -59,7 +59,9 @@ class Context:
 
     @cached_property
     def tagged_rx(self) -> DataFrame:
-        return curate.tag_prescriptions(self.raw.prescriptions, self.raw.prescribers)
+        # The load time is not part of a curated prescription; leaving it out
+        # keeps it out of the scan and out of the deduplication's hash key.
+        return curate.tag_prescriptions(self.raw.prescriptions.drop("loaded_at"), self.raw.prescribers)
 
     @cached_property
     def clean_rx(self) -> DataFrame:
@@ -86,10 +88,18 @@ class Context:
         red = governance.redact_text(self.notes.select("note_id", "hcp_id", "note_date", "note_text"), self.lexicon)
         return red.select("note_id", "hcp_id", "note_date", "redacted_text")
 
+    @property
+    def prescriber_ids(self) -> DataFrame:
+        """The golden master's keys: a scan of the staged master, else the distinct raw ids
+        (one aggregate, without the lookups the full golden row needs)."""
+        if "golden" in self._staged or "golden_full" in self._staged:
+            return self.golden.select("hcp_id")
+        return self.raw.prescribers.select("hcp_id").where(F.col("hcp_id").isNotNull()).distinct()
+
     # -- shared derived results -------------------------------------------------
     @cached_property
     def trend(self) -> DataFrame:
-        return metrics.prescriber_trend(self.clean_rx, self.golden, self.windows)
+        return metrics.prescriber_trend(self.clean_rx, self.prescriber_ids, self.windows)
 
     @cached_property
     def latest(self) -> DataFrame:
