@@ -62,20 +62,24 @@ def prescriber_product_trend(clean: DataFrame, windows: TrendWindows = TrendWind
     return sums.select("hcp_id", "product", r.alias("units_recent"), p.alias("units_prior"), trend_label(r, p).alias("trend"))
 
 
-def volume_by_period(clean: DataFrame) -> DataFrame:
-    """Monthly prescriptions, units and copay; empty months appear with zeros.
+PERIOD_MONTHS = {"month": 1, "quarter": 3}
 
-    The calendar is generated from the first to the last month with data, and
-    the previous month is found with an equi-join on the month (no global window).
+
+def volume_by_period(clean: DataFrame, grain: str = "month") -> DataFrame:
+    """Prescriptions, units and copay per month or quarter; empty periods appear with zeros.
+
+    The calendar is generated from the first to the last period with data, and
+    the previous period is found with an equi-join on the period (no global window).
     """
-    per = clean.groupBy(month_start(F.col("prescription_date")).alias("period_start")).agg(
+    step = PERIOD_MONTHS[grain]
+    per = clean.groupBy(F.trunc(F.col("prescription_date"), grain).alias("period_start")).agg(
         F.count(F.lit(1)).alias("rx_count"), F.sum("quantity").alias("units"), F.sum("copay_amount").alias("copay_total"))
     calendar = per.agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("period_start"))
+        F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {step} MONTH"))).alias("period_start"))
     full = calendar.join(per, "period_start", "left").select(
         "period_start", _z("rx_count").alias("rx_count"), _z("units").alias("units"),
         F.coalesce(F.col("copay_total"), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)").alias("copay_total"))
-    prev = full.select(F.add_months("period_start", 1).alias("period_start"), F.col("units").alias("_prev"))
+    prev = full.select(F.add_months("period_start", step).alias("period_start"), F.col("units").alias("_prev"))
     j = full.join(prev, "period_start", "left")
     change = F.col("units") - F.col("_prev")
     return j.select(

@@ -43,7 +43,7 @@ def field_model(ctx: Context) -> SemanticModel:
 
 def semantic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All measures by golden region and tier, each at its own grain."""
-    model = field_model(Context(spark, data_dir))
+    model = field_model(Context(spark, data_dir).stage("golden", "clean_rx", "notes"))
     model.validate_keys()
     return model.query(["prescribers", "rx_count", "units", "copay_total", "notes", "patients"], ["region", "tier"])
 

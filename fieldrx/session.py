@@ -18,9 +18,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings that suit every job in the package: adaptive execution picks join
 # strategies and partition counts from runtime sizes and splits skewed keys.
+# Text stages cost CPU per row, so small shuffles are not merged below 64 KB
+# per partition (the default merges up to 1 MB, which can put a whole note
+# corpus on one core).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

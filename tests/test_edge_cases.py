@@ -187,3 +187,13 @@ def test_checks_on_empty_tables(spark):
     counts = quality.table_row_counts({"prescribers": empty["prescribers"]}).collect()
     assert counts[0]["row_count"] == 0
     assert quality.join_fanout(empty["prescriptions"], empty["prescribers"], "hcp_id", "quantity").first()["fact_rows"] == 0
+
+
+def test_volume_by_quarter_fills_gaps(spark):
+    rows = [("RX_1", "H", "Glytrava", D(2025, 1, 15), 5, decimal.Decimal("10.00")),
+            ("RX_2", "H", "Glytrava", D(2025, 8, 1), 7, None)]
+    clean = spark.createDataFrame(rows, "prescription_id string, hcp_id string, product string, "
+                                        "prescription_date date, quantity int, copay_amount decimal(10,2)")
+    got = [(r["period_start"], r["units"], r["units_change"]) for r in
+           metrics.volume_by_period(clean, "quarter").orderBy("period_start").collect()]
+    assert got == [(D(2025, 1, 1), 5, None), (D(2025, 4, 1), 0, -5), (D(2025, 7, 1), 7, 7)]
