@@ -52,19 +52,19 @@ def _agg_rows(df: DataFrame, aggs: list[Column], rows: list[Column]) -> DataFram
 # --------------------------------------------------------------------------
 # Single-table checks
 # --------------------------------------------------------------------------
+def _completeness_parts(df: DataFrame, table: str, cols: Sequence[str], tag: str) -> tuple[list, list]:
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    aggs, rows = [F.count(F.lit(1)).alias(f"{tag}_n")], []
+    for i, c in enumerate(cols):
+        missing = is_blank(c) if isinstance(types[c], T.StringType) else F.col(c).isNull()
+        aggs.append(F.count_if(missing).alias(f"{tag}_f{i}"))
+        rows.append(_result(table, "completeness", c, F.col(f"{tag}_n"), F.col(f"{tag}_f{i}")))
+    return aggs, rows
+
+
 def check_completeness(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """NULL values, and for strings empty or white-space-only values."""
-    parts = []
-    for table, cols in columns.items():
-        df = tables[table]
-        types = dict((f.name, f.dataType) for f in df.schema.fields)
-        aggs, rows = [F.count(F.lit(1)).alias("_n")], []
-        for i, c in enumerate(cols):
-            missing = is_blank(c) if isinstance(types[c], T.StringType) else F.col(c).isNull()
-            aggs.append(F.count_if(missing).alias(f"_f{i}"))
-            rows.append(_result(table, "completeness", c, F.col("_n"), F.col(f"_f{i}")))
-        parts.append(_agg_rows(df, aggs, rows))
-    return _union(parts)
+    return _union([_agg_rows(tables[t], *_completeness_parts(tables[t], t, cols, "_m")) for t, cols in columns.items()])
 
 
 def check_uniqueness(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) -> DataFrame:
@@ -117,47 +117,76 @@ class Bounds:
     hi: object = None
 
 
+def _range_parts(table: str, bs: Sequence[Bounds], tag: str) -> tuple[list, list]:
+    aggs, rows = [], []
+    for i, b in enumerate(bs):
+        c = F.col(b.column)
+        outside = F.lit(False)
+        if b.lo is not None:
+            outside = outside | (c < F.lit(b.lo))
+        if b.hi is not None:
+            outside = outside | (c > F.lit(b.hi))
+        aggs += [F.count(c).alias(f"{tag}_c{i}"), F.count_if(c.isNotNull() & outside).alias(f"{tag}_f{i}")]
+        rows.append(_result(table, "ranges", b.column, F.col(f"{tag}_c{i}"), F.col(f"{tag}_f{i}")))
+    return aggs, rows
+
+
+def _domain_parts(table: str, cols: Sequence[tuple[str, str]], tag: str) -> tuple[list, list]:
+    aggs, rows = [], []
+    for i, (c, vocab) in enumerate(cols):
+        value, canon = F.col(c), canonical(c, vocab)
+        aggs += [
+            F.count(value).alias(f"{tag}_c{i}"),
+            F.count_if(value.isNotNull() & canon.isNull()).alias(f"{tag}_u{i}"),
+            F.count_if(canon.isNotNull() & (canon != value)).alias(f"{tag}_v{i}"),
+        ]
+        rows.append(_result(table, "domains", c, F.col(f"{tag}_c{i}"), F.col(f"{tag}_u{i}")))
+        rows.append(_result(table, "variants", c, F.col(f"{tag}_c{i}"), F.col(f"{tag}_v{i}")))
+    return aggs, rows
+
+
+def _by_table(items, key):
+    grouped: dict = {}
+    for item in items:
+        grouped.setdefault(key(item), []).append(item)
+    return grouped
+
+
 def check_ranges(tables: Mapping[str, DataFrame], bounds: Sequence[Bounds]) -> DataFrame:
     """Non-NULL values outside inclusive bounds; NULLs are neither checked nor failed."""
-    parts = []
-    by_table: dict[str, list[Bounds]] = {}
-    for b in bounds:
-        by_table.setdefault(b.table, []).append(b)
-    for table, bs in by_table.items():
-        aggs, rows = [], []
-        for i, b in enumerate(bs):
-            c = F.col(b.column)
-            outside = F.lit(False)
-            if b.lo is not None:
-                outside = outside | (c < F.lit(b.lo))
-            if b.hi is not None:
-                outside = outside | (c > F.lit(b.hi))
-            aggs += [F.count(c).alias(f"_c{i}"), F.count_if(c.isNotNull() & outside).alias(f"_f{i}")]
-            rows.append(_result(table, "ranges", b.column, F.col(f"_c{i}"), F.col(f"_f{i}")))
-        parts.append(_agg_rows(tables[table], aggs, rows))
-    return _union(parts)
+    return _union([_agg_rows(tables[t], *_range_parts(t, bs, "_r"))
+                   for t, bs in _by_table(bounds, lambda b: b.table).items()])
 
 
 def check_domains(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Per labelled column: unknown labels (rule ``domains``) and known labels
     not in canonical spelling (rule ``variants``). ``columns`` holds
     ``(table, column, vocabulary)``."""
+    return _union([_agg_rows(tables[t], *_domain_parts(t, [(c, v) for _, c, v in cols], "_d"))
+                   for t, cols in _by_table(columns, lambda x: x[0]).items()])
+
+
+def single_table_checks(tables: Mapping[str, DataFrame], completeness: Mapping[str, Sequence[str]],
+                        bounds: Sequence[Bounds], domains: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Completeness, range and domain rules of every table, in one scan and one aggregate per table.
+
+    The rows equal those of ``check_completeness``, ``check_ranges`` and
+    ``check_domains``; fusing them means each table is read once however many
+    single-table rules it has.
+    """
+    range_by = _by_table(bounds, lambda b: b.table)
+    domain_by = _by_table(domains, lambda x: x[0])
     parts = []
-    by_table: dict[str, list[tuple[str, str]]] = {}
-    for table, col, vocab in columns:
-        by_table.setdefault(table, []).append((col, vocab))
-    for table, cols in by_table.items():
+    for t in sorted(set(completeness) | set(range_by) | set(domain_by)):
         aggs, rows = [], []
-        for i, (c, vocab) in enumerate(cols):
-            value, canon = F.col(c), canonical(c, vocab)
-            aggs += [
-                F.count(value).alias(f"_c{i}"),
-                F.count_if(value.isNotNull() & canon.isNull()).alias(f"_u{i}"),
-                F.count_if(canon.isNotNull() & (canon != value)).alias(f"_v{i}"),
-            ]
-            rows.append(_result(table, "domains", c, F.col(f"_c{i}"), F.col(f"_u{i}")))
-            rows.append(_result(table, "variants", c, F.col(f"_c{i}"), F.col(f"_v{i}")))
-        parts.append(_agg_rows(tables[table], aggs, rows))
+        for got in (
+            _completeness_parts(tables[t], t, completeness[t], "_m") if t in completeness else ([], []),
+            _range_parts(t, range_by.get(t, []), "_r"),
+            _domain_parts(t, [(c, v) for _, c, v in domain_by.get(t, [])], "_d"),
+        ):
+            aggs += got[0]
+            rows += got[1]
+        parts.append(_agg_rows(tables[t], aggs, rows))
     return _union(parts)
 
 

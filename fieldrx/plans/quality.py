@@ -69,11 +69,9 @@ def full_report(tables: dict[str, DataFrame], golden: DataFrame, as_of: dt.date
                 parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Every rule of the rule set over one set of tables."""
     parts = [
-        quality.check_completeness(tables, COMPLETENESS),
+        quality.single_table_checks(tables, COMPLETENESS, range_bounds(as_of), DOMAINS),
         quality.check_uniqueness(tables, UNIQUE_KEYS),
         quality.check_references(tables, REFERENCES, parents),
-        quality.check_ranges(tables, range_bounds(as_of)),
-        quality.check_domains(tables, DOMAINS),
         quality.check_consistency(tables["prescriptions"], tables["field_notes"], golden),
     ]
     out = parts[0]

@@ -197,3 +197,13 @@ def test_volume_by_quarter_fills_gaps(spark):
     got = [(r["period_start"], r["units"], r["units_change"]) for r in
            metrics.volume_by_period(clean, "quarter").orderBy("period_start").collect()]
     assert got == [(D(2025, 1, 1), 5, None), (D(2025, 4, 1), 0, -5), (D(2025, 7, 1), 7, 7)]
+
+
+def test_report_rows_equal_single_checks(spark, sf001):
+    q = plans_quality
+    report = {(r["table_name"], r["rule"], r["column_name"]): tuple(r) for r in q.data_quality_report(spark, sf001).collect()}
+    singles = {}
+    for job in (q.check_completeness, q.check_uniqueness, q.check_references, q.check_ranges, q.check_domains,
+                q.check_consistency):
+        singles.update({(r["table_name"], r["rule"], r["column_name"]): tuple(r) for r in job(spark, sf001).collect()})
+    assert report == singles
