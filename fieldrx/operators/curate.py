@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldrx.functions.labels import canonical
 from fieldrx.functions.text import collapse_ws, has_text, is_blank, strip_ws
-from fieldrx.operators.layout import target_partitions
+from fieldrx.operators.layout import spread_null_key, target_partitions
 
 MIN_QUANTITY, MAX_QUANTITY = 1, 60
 
@@ -120,10 +120,10 @@ def tag_prescriptions(prescriptions: DataFrame, prescribers: DataFrame) -> DataF
     prescriber's partition when it is not.
     """
     rx = prescriptions.distinct()
-    key = strip_ws("hcp_id")
+    null_hcp = is_blank("hcp_id")
+    key = spread_null_key(F.when(~null_hcp, strip_ws("hcp_id")), F.col("prescription_id"))
     ids = master_ids(prescribers)
     joined = rx.join(ids, key == ids._m_id, "left")
-    null_hcp = is_blank("hcp_id")
     orphan = ~null_hcp & F.col("_m_id").isNull()
     quantity = F.col("quantity")
     bad_quantity = quantity.isNull() | ~quantity.between(MIN_QUANTITY, MAX_QUANTITY)
@@ -183,7 +183,7 @@ def curate_notes(notes: DataFrame, golden: DataFrame) -> DataFrame:
     """Usable notes with canonical region and the prescriber's trusted tier and region."""
     g = golden.select(F.col("hcp_id").alias("_g_id"), F.col("tier"), F.col("region").alias("territory_region"))
     n = usable_notes(notes)
-    joined = n.join(g, n.hcp_id == g._g_id, "left")
+    joined = n.join(g, spread_null_key(n.hcp_id, n.note_id) == g._g_id, "left")
     return joined.select(
         "note_id", "doc_type", "hcp_id",
         canonical("region", "region").alias("region"),
@@ -200,7 +200,7 @@ def enrich_with_defaults(notes: DataFrame, master: DataFrame) -> DataFrame:
     the left join keeps the input's row count.
     """
     m = master.select(F.col("hcp_id").alias("_m_id"), F.col("hcp_full_name").alias("_name"), F.col("specialty").alias("_spec"))
-    joined = notes.join(m, notes.hcp_id == m._m_id, "left")
+    joined = notes.join(m, spread_null_key(notes.hcp_id, notes.note_id) == m._m_id, "left")
     named = has_text("_name")
     return joined.select(
         "note_id", "hcp_id",

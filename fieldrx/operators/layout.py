@@ -9,7 +9,8 @@ change nothing for inputs that already have enough partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def target_partitions(df: DataFrame) -> int:
@@ -28,3 +29,14 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= n:
         return df
     return df.repartition(n, *keys) if keys else df.repartition(n)
+
+
+def spread_null_key(key: Column, row_id: Column) -> Column:
+    """A join key that spreads missing keys instead of piling them on one partition.
+
+    Hash partitioning sends every NULL key of an outer join to the same task
+    (2-3% of all facts here). A missing key is replaced by a value built from
+    the row's own id behind a control character, which is unique, hashes
+    evenly and can never equal a real key.
+    """
+    return F.coalesce(key, F.concat(F.lit("\u0000"), row_id.cast("string")))

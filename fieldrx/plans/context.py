@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldrx.functions.dates import AS_OF, TrendWindows
 from fieldrx.operators import curate, governance, metrics, search
+from fieldrx.operators.layout import spread_null_key
 from fieldrx.session import checkpoint_dir
 from fieldrx.sources.layers import Layers
 from fieldrx.sources.raw import RawTables
@@ -121,7 +122,7 @@ class Context:
         """Per curated note: doc type, canonical region, prescriber and the prescriber's territory."""
         g = self.golden.select(F.col("hcp_id").alias("_g"), F.col("territory_id").alias("note_territory"))
         n = self.notes.select("note_id", "doc_type", "region", "hcp_id")
-        return n.join(g, n.hcp_id == g._g, "left").drop("_g")
+        return n.join(g, spread_null_key(n.hcp_id, n.note_id) == g._g, "left").drop("_g")
 
     # -- publishing --------------------------------------------------------------
     def publish(self, df: DataFrame, layer: str, name: str) -> DataFrame:

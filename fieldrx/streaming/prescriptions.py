@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fieldrx.functions.labels import canonical
 from fieldrx.functions.text import is_blank, strip_ws
 from fieldrx.operators import curate
+from fieldrx.operators.layout import spread_null_key
 from fieldrx.sources.layers import Layers
 
 LATE_AFTER_DAYS = 7
@@ -74,8 +75,9 @@ def quality_counts(stream: DataFrame, prescribers: DataFrame) -> DataFrame:
     row is checked, repeats included.
     """
     ids = curate.master_ids(prescribers)
-    j = stream.join(ids, strip_ws("hcp_id") == ids._m_id, "left")
     null_hcp = is_blank("hcp_id")
+    key = spread_null_key(F.when(~null_hcp, strip_ws("hcp_id")), F.col("prescription_id"))
+    j = stream.join(ids, key == ids._m_id, "left")
     q = F.col("quantity")
     flags = {
         "null_hcp": null_hcp,
