@@ -82,7 +82,9 @@ def filtered_candidates(scored: DataFrame, notes: DataFrame, queries: DataFrame)
         canonical("region", "region").alias("_q_region"), F.col("hcp_id").alias("_q_hcp"), "asked_by")
     n = notes.select("note_id", F.col("doc_type").alias("_n_doc_type"), F.col("region").alias("_n_region"),
                      F.col("hcp_id").alias("_n_hcp"))
-    j = scored.join(F.broadcast(q), "query_id").join(n, "note_id")
+    # The request log grows with use, so no broadcast hint: adaptive execution
+    # broadcasts it only while its measured size is under the threshold.
+    j = scored.join(q, "query_id").join(n, "note_id")
     return j.where(query_filter(n, q))
 
 
@@ -95,7 +97,7 @@ def search_notes(index: DataFrame, stats: DataFrame, notes: DataFrame, queries:
 def quote_passages(hits: DataFrame, corpus: DataFrame, queries: DataFrame) -> DataFrame:
     """For each hit, the sentence with most distinct query terms (ties: earliest)."""
     q = queries.select("query_id", F.array_distinct(tokens("query_text")).alias("_qt"))
-    j = hits.join(corpus.select("note_id", "redacted_text"), "note_id").join(F.broadcast(q), "query_id")
+    j = hits.join(corpus.select("note_id", "redacted_text"), "note_id").join(q, "query_id")
     s = j.select("query_id", "hit_rank", "note_id", "_qt", F.posexplode(sentences("redacted_text")).alias("_pos", "_s"))
     s = s.select("query_id", "hit_rank", "note_id", (F.col("_pos") + 1).alias("sentence_pos"),
                  F.size(F.array_intersect("_qt", tokens("_s"))).alias("matched_terms"), "_s")
