@@ -171,28 +171,60 @@ def top_prescribers_by_units(clean: DataFrame, n: int = 20) -> DataFrame:
                       _z("rx_count").alias("rx_count"))
 
 
+def _log_bucket(v: Column, per_doubling: int = 16) -> Column:
+    """Coarse bucket of an integer value, non-decreasing in the value.
+
+    Buckets are log-spaced on each side of zero, so any 64-bit value falls in
+    one of at most ``2 * 64 * per_doubling + 1`` buckets, whatever the data size.
+    """
+    mag = F.floor(F.log2(F.abs(v.cast("double")) + F.lit(1.0)) * F.lit(per_doubling))
+    return (F.signum(v) * mag).cast("int")
+
+
+def _running_counts(hist: DataFrame) -> DataFrame:
+    """Add ``below`` and ``above``: how many items sit at values under and over ``x``.
+
+    A two-level prefix sum, so no step orders the whole histogram in one task:
+    running counts over the bounded bucket table, then running counts inside
+    each bucket, partitioned by bucket.
+    """
+    hb = hist.withColumn("_b", _log_bucket(F.col("x")))
+    per_bucket = hb.groupBy("_b").agg(F.sum("c").alias("_cb"))
+    b_asc = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    b_desc = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        "_b",
+        F.coalesce(F.sum("_cb").over(b_asc), F.lit(0)).alias("_below_b"),
+        F.coalesce(F.sum("_cb").over(b_desc), F.lit(0)).alias("_above_b"),
+    )
+    asc = Window.partitionBy("_b").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    desc = Window.partitionBy("_b").orderBy(F.desc("x")).rowsBetween(Window.unboundedPreceding, -1)
+    inner = hb.select(
+        "_b", "x", "c",
+        F.coalesce(F.sum("c").over(asc), F.lit(0)).alias("_below_in"),
+        F.coalesce(F.sum("c").over(desc), F.lit(0)).alias("_above_in"),
+    )
+    # The bucket table is bounded by construction, so broadcasting it is safe.
+    j = inner.join(F.broadcast(offsets), "_b")
+    return j.select("x", "c", (F.col("_below_b") + F.col("_below_in")).alias("below"),
+                    (F.col("_above_b") + F.col("_above_in")).alias("above"))
+
+
 def prescriber_concentration(clean: DataFrame) -> DataFrame:
     """Top shares and Gini coefficient of units across prescribers.
 
     Ranks are not materialised per prescriber. Prescribers are grouped by their
     unit total; with ``c`` prescribers at value ``v`` and ``L`` below it, their
     ranks are ``L+1 .. L+c``, so the Gini sum and the top-m sums follow from
-    running counts over the distinct totals, whose number is bounded by the
-    range of the totals rather than by the number of prescribers.
+    running counts over the distinct totals, computed as a distributed
+    two-level prefix sum.
     """
     x = per_prescriber(clean).select(_z("units").alias("x"))
-    stats = x.agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("total"), F.max("x").alias("top"))
-    n = stats.select("n").scalar()
-    total = stats.select("total").scalar()
     hist = x.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-    asc = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
-    desc = Window.orderBy(F.desc("x")).rowsBetween(Window.unboundedPreceding, -1)
-    h = hist.select(
-        "x", "c",
-        F.coalesce(F.sum("c").over(asc), F.lit(0)).alias("below"),
-        F.coalesce(F.sum("c").over(desc), F.lit(0)).alias("above"),
-    )
+    h = _running_counts(hist)
     c, below, above, v = F.col("c"), F.col("below"), F.col("above"), F.col("x")
+    # Every row knows the prescriber count, so no scalar subquery re-reads the data.
+    n = below + c + above
     rank_sum = c * below + c * (c + 1) / 2
     gini_part = v * (2 * rank_sum - c * (n + 1))
 
@@ -200,11 +232,13 @@ def prescriber_concentration(clean: DataFrame) -> DataFrame:
         m = F.ceil(n * F.lit(share))
         return F.sum(v * F.greatest(F.lit(0), F.least(c, m - above)))
 
-    agg = h.agg(F.sum(gini_part).alias("_g"), top_m(0.01).alias("_t1"), top_m(0.10).alias("_t10"))
+    agg = h.agg(F.coalesce(F.sum(c), F.lit(0)).alias("_n"), F.sum(v * c).alias("_total"), F.max(v).alias("_top"),
+                F.sum(gini_part).alias("_g"), top_m(0.01).alias("_t1"), top_m(0.10).alias("_t10"))
+    n, total = F.col("_n"), F.col("_total")
     ok = total != 0
     return agg.select(
         n.cast("bigint").alias("n_prescribers"), F.coalesce(total, F.lit(0)).cast("bigint").alias("total_units"),
-        F.when(ok, stats.select("top").scalar() / total.cast("double")).alias("top1_share"),
+        F.when(ok, F.col("_top") / total.cast("double")).alias("top1_share"),
         F.when(ok, F.col("_t1") / total.cast("double")).alias("top_1pct_share"),
         F.when(ok, F.col("_t10") / total.cast("double")).alias("top_10pct_share"),
         F.when(ok, F.col("_g") / (n * total.cast("double"))).alias("gini"),

@@ -207,3 +207,25 @@ def test_report_rows_equal_single_checks(spark, sf001):
                 q.check_consistency):
         singles.update({(r["table_name"], r["rule"], r["column_name"]): tuple(r) for r in job(spark, sf001).collect()})
     assert report == singles
+
+
+def test_running_counts_match_brute_force(spark):
+    # Values with ties, zero, negatives, a bucket boundary and near-64-bit totals.
+    values = [0, 0, 1, 1, 1, 2, 3, 15, 16, 17, 1000, 1001, 1001, -1, -2, -2, -700,
+              2 ** 62, 2 ** 62 - 1, -(2 ** 62)]
+    hist = {}
+    for v in values:
+        hist[v] = hist.get(v, 0) + 1
+    df = spark.createDataFrame(sorted(hist.items()), "x long, c long")
+    got = {r["x"]: (r["c"], r["below"], r["above"]) for r in metrics._running_counts(df).collect()}
+    want = {v: (c, sum(cc for vv, cc in hist.items() if vv < v), sum(cc for vv, cc in hist.items() if vv > v))
+            for v, c in hist.items()}
+    assert got == want
+
+
+def test_log_bucket_is_monotone(spark):
+    values = sorted({0, 1, 2, 3, 7, 8, 255, 256, 10 ** 9, 2 ** 63 - 1, -1, -2, -255, -(2 ** 63)})
+    df = spark.createDataFrame([(v,) for v in values], "x long")
+    buckets = [r["b"] for r in df.select("x", metrics._log_bucket(F.col("x")).alias("b")).orderBy("x").collect()]
+    assert buckets == sorted(buckets)
+    assert all(b is not None for b in buckets)
