@@ -2,8 +2,8 @@
 
 Jobs that write tables or cut lineage need a folder every executor can reach.
 On a cluster that folder is named by ``spark.checkpoint.dir``; the helpers here
-read it from the session and only fall back to a fresh local folder when the
-session names none (single-machine runs and tests).
+read it from the session and only fall back to a fresh local folder when a
+single-machine session names none (laptops and tests).
 """
 
 from __future__ import annotations
@@ -44,16 +44,21 @@ def build_session(master: str | None = None, app_name: str = "fieldrx", conf: di
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Uses ``spark.checkpoint.dir`` when the session names one. Otherwise a new
-    local folder is created and registered, which only suits single-machine use.
+    The session names it in ``spark.checkpoint.dir``. A single-machine session
+    that names none gets a new local folder; on a cluster that is an error,
+    because executors could not read each other's files.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    if not path and current.isDefined():
+        return current.get().rsplit("/", 1)[0]
     if not path:
+        if not context.master.split("[")[0] == "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="fieldrx-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    jsc = spark.sparkContext._jsc
-    if jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
+    if current.isEmpty():
+        context.setCheckpointDir(path)
     return path
 
 
