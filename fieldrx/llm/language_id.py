@@ -19,12 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrx.llm.tables import read, staged
+from fieldrx.llm.tables import read
 
 DIMENSIONS = 2048
 SYMBOLS = 64
 TRIGRAMS = SYMBOLS**3
-SAMPLE_PER_LANGUAGE = 2000
+SAMPLE_PER_LANGUAGE = 900
 UNKNOWN = "und"
 
 
