@@ -144,10 +144,11 @@ def connected(members: DataFrame) -> DataFrame:
     """
     state = members.withColumn("label", F.col("item"))
     own = Window.partitionBy("item")
+    total = members.count()
     while True:
         buckets = state.groupBy("bucket").agg(F.min("label").alias("low"), F.count("*").alias("n_members"))
         state = staged(
-            join_groups(state, buckets, "bucket", "n_members", F.xxhash64("item")).select(
+            join_groups(state, buckets, "bucket", "n_members", F.xxhash64("item"), total).select(
                 "item", "bucket", F.min("low").over(own).alias("label"), (F.min("low").over(own) < F.col("label")).alias("moved")
             ),
             "connected-round",
@@ -218,7 +219,7 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "d
     n_chunks = F.ceil(F.col("family_size") / CHUNK_DOCS).cast("long")
     texts = (
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-        .join(families.withColumnRenamed("item", "doc_id"), "doc_id")
+        .join(families.withColumnRenamed("item", "doc_id").hint("merge"), "doc_id")
         .join(classes.select(F.col("copy_of").alias("doc_id"), "class_size"), "doc_id")
         .dropDuplicates(["doc_id"])
         .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), n_chunks))
@@ -238,7 +239,7 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "d
         ),
         "ngram-links",
     )
-    labels = connected(verified.select("item", "bucket").distinct())
+    labels = connected(staged(verified.select("item", "bucket").distinct(), "ngram-groups"))
     linked = verified.groupBy("item").agg(F.sum("links").alias("links")).join(labels, "item")
     decided = classes.select("set_id", "copy_of", "class_size").join(linked.withColumnRenamed("item", "copy_of"), "copy_of", "left")
     return join_groups(sketched.select("doc_id", "set_id"), staged(decided, "ngram-decisions"), "set_id", "class_size", F.xxhash64("doc_id")).select(

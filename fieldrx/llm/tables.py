@@ -31,15 +31,17 @@ def cells_for(n_rows: Column, per_cell: int) -> Column:
     return F.greatest(F.ceil(n_rows / F.lit(per_cell)), F.lit(1)).cast("long")
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: Column) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: Column, total: int | None = None) -> DataFrame:
     """Left-join ``groups`` (one row per key, ``size`` = its rows in ``rows``) to ``rows``.
 
     A key may own a large share of all rows. Keys with more than a thousandth
     of the rows number fewer than a thousand, so those groups are broadcast and
     their rows are spread by ``spread`` (a hash of each row) instead of meeting
-    in one task. All other keys meet in an ordinary shuffled join.
+    in one task. All other keys meet in an ordinary shuffled join. ``total`` is
+    the number of rows, if already known.
     """
-    total = groups.agg(F.sum(size)).first()[0] or 0
+    if total is None:
+        total = groups.agg(F.sum(size)).first()[0] or 0
     values = [c for c in groups.columns if c != key]
     hot = groups.where(F.col(size) * HOT_SHARE > F.lit(total)).select(key, F.struct(*values).alias("_hot"))
     marked = rows.join(F.broadcast(hot), key, "left").withColumn(
