@@ -84,5 +84,6 @@ def pre_call_brief(golden_full: DataFrame, trend: DataFrame, top_product: DataFr
 
 def brief_product_window(as_of: dt.date = AS_OF) -> tuple[dt.date, dt.date]:
     """The twelve months ending at ``as_of`` used for a prescriber's top product."""
-    start = dt.date(as_of.year - 1, as_of.month, as_of.day) + dt.timedelta(days=1)
+    leap_day = (as_of.month, as_of.day) == (2, 29)
+    start = dt.date(as_of.year - 1, as_of.month, 28 if leap_day else as_of.day) + dt.timedelta(days=1)
     return start, as_of

@@ -100,8 +100,12 @@ def name_lexicon(prescribers: DataFrame, name_col: str = "hcp_full_name") -> Dat
     names = prescribers.select(strip_ws(name_col).alias("name")).where(has_text("name")).distinct()
     lc = F.lower("name")
     words = F.split(lc, f"{WS}+")
-    inner = F.size(words) >= 3
-    anchor_key = F.concat(words.getItem(1), F.lit(KEY_SEP), F.substring(words.getItem(2), 1, 2))
+    first, last = words.getItem(0), F.try_element_at(words, F.lit(2))
+    shared = F.when(F.length(last) >= 4, 4).when(F.length(last) >= 2, 2).otherwise(1)
+    inner = F.size(words) >= 2
+    anchor_key = F.when(
+        F.size(words) == 2, F.concat(F.right(first, F.lit(1)), F.lit(f"{KEY_SEP}="), F.left(last, shared))
+    ).otherwise(F.concat(words.getItem(1), F.lit(KEY_SEP), F.substring(F.try_element_at(words, F.lit(3)), 1, 2)))
     return names.select(
         lc.alias("name_lc"),
         F.when(inner, anchor_key).alias("anchor_key"),
@@ -110,16 +114,20 @@ def name_lexicon(prescribers: DataFrame, name_col: str = "hcp_full_name") -> Dat
 
 
 def _anchor_keys(text_lc: Column) -> Column:
-    """Keys of every token followed by a 1- and 2-character prefix of the next token.
-
-    One regular-expression pass rewrites each token that has a successor into
-    its two keys (the successor is read by look-ahead, not consumed), then the
-    result is split into an array. This keeps the work in a JVM string
+    """Keys of every pair of neighbouring tokens.
+
+    A name of three or more words is found by its second word, which is a whole
+    token, and the start of its third. A name of two words is found by the last
+    character of the first and up to four characters of the second: its title
+    alone, which many texts share, is never a key. One regular-expression pass
+    rewrites each token that has a successor into its keys (the successor is
+    read by look-ahead, not consumed), then the result is split into an array. This keeps the work in a JVM string
     expression instead of per-token lambdas.
     """
     token = f"[^{WS_CLASS}]"
-    pattern = f"({token}+)(?={WS}+({token})({token})?)"
-    keyed = F.regexp_replace(text_lc, pattern, f"$1{KEY_SEP}$2$3{KEY_END}$1{KEY_SEP}$2{KEY_END}")
+    pattern = f"({token}*({token}))(?={WS}+({token})({token})?({token})?({token})?)"
+    keys = ["$1{s}$3$4", "$1{s}$3", "$2{s}=$3$4$5$6", "$2{s}=$3$4", "$2{s}=$3"]
+    keyed = F.regexp_replace(text_lc, pattern, "".join(key.replace("{s}", KEY_SEP) + KEY_END for key in keys))
     parts = F.split(keyed, f"[{WS_CLASS}{KEY_END}]+")
     return F.array_distinct(F.filter(parts, lambda k: F.instr(k, KEY_SEP) > 0))
 

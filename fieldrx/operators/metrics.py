@@ -121,7 +121,7 @@ def territory_scorecard(clean: DataFrame, golden: DataFrame, territories: DataFr
     upr = F.when(reps.isNotNull() & (reps != 0), units.cast("double") / reps)
     base = t.select("territory_id", "region", "addressable_patients", "market_penetration",
                     units.alias("units"), upr.alias("units_per_rep"),
-                    (F.lit(1000.0) * units / F.col("addressable_patients")).alias("units_per_1000_patients"))
+                    F.try_divide(F.lit(1000.0) * units, F.col("addressable_patients")).alias("units_per_1000_patients"))
     # The scorecard has one row per territory: a fixed-size table, so the
     # per-region windows below stay small.
     rank_w = Window.partitionBy("region", F.col("units_per_rep").isNull()).orderBy(F.desc("units_per_rep"))

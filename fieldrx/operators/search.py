@@ -127,7 +127,7 @@ def extract_note_facts(corpus: DataFrame, id_col: str = "note_id", text_col: str
     city_alt = "|".join(f"{WS}+".join(_escape(w) for w in c.split(" ")) for c in CITY_NAMES)
     city_raw = F.regexp_extract(text, f"(?iu)(?<!\\p{{L}})({city_alt})(?!\\p{{L}})", 1)
     city_map = F.create_map(*[F.lit(x) for c in CITY_NAMES for x in (c.lower(), c)])
-    quarter = F.regexp_extract(text, r"(?i)(?<![\p{L}\p{N}])(q[1-4])(?![\p{L}\p{N}])", 1)
+    quarter = F.regexp_extract(text, r"(?i)(?<!\p{L})(q[1-4])(?!\p{L})", 1)
     nums = F.regexp_extract_all(text, F.lit(r"(?<![\p{L}0-9])([0-9]{1,9})(?![\p{L}0-9])"), 1)
     return corpus.select(
         id_col,

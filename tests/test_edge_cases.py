@@ -229,3 +229,33 @@ def test_log_bucket_is_monotone(spark):
     buckets = [r["b"] for r in df.select("x", metrics._log_bucket(F.col("x")).alias("b")).orderBy("x").collect()]
     assert buckets == sorted(buckets)
     assert all(b is not None for b in buckets)
+
+
+def test_two_word_names_are_redacted_without_pairing_every_text(spark):
+    """A title shared by all texts is no lookup key: names that occur nowhere give no candidates."""
+    absent = [(f"Dr. {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}xq{i}",) for i in range(1000)]
+    lexicon = governance.name_lexicon(spark.createDataFrame([("Dr. Berg",), ("Dr. Li",), *absent], "hcp_full_name string"))
+    notes = spark.createDataFrame(
+        [(f"N{i}", text) for i, text in enumerate(["Saw Dr. Berg and dr. bergman.", "Dr. Li called.", "Dr. Moe wrote."])],
+        "note_id string, note_text string",
+    )
+    pairs = governance.candidate_names(notes, lexicon, "note_id", "note_text").select(F.sum(F.size("_cands"))).first()[0]
+    assert pairs == 2
+    got = {r["note_id"]: r["redacted_text"] for r in governance.redact_text(notes, lexicon).collect()}
+    assert "erg" not in got["N0"] and "Li" not in got["N1"] and got["N2"] == "Dr. Moe wrote."
+
+
+def test_quarter_is_bounded_by_letters_only(spark):
+    notes = spark.createDataFrame([("a", "Due 2026Q1."), ("b", "See FAQ2."), ("c", "In q3")], "note_id string, redacted_text string")
+    from fieldrx.operators import search
+
+    got = {r["note_id"]: r["quarter"] for r in search.extract_note_facts(notes).collect()}
+    assert got == {"a": "Q1", "b": None, "c": "Q3"}
+
+
+def test_brief_window_on_a_leap_day():
+    import datetime as dt
+
+    from fieldrx.operators.answers import brief_product_window
+
+    assert brief_product_window(dt.date(2028, 2, 29)) == (dt.date(2027, 3, 1), dt.date(2028, 2, 29))
