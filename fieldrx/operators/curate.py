@@ -104,6 +104,48 @@ def golden_prescribers(prescribers: DataFrame, targeting: DataFrame, territories
     return golden_prescribers_full(prescribers, targeting, territories).select(*GOLDEN_COLUMNS)
 
 
+def trace_golden_values(prescribers: DataFrame, targeting: DataFrame) -> DataFrame:
+    """Where each golden attribute came from, and what else the sources said about it.
+
+    One row per master id and attribute. ``raw_value`` is the value as stored in
+    the winning row; ``other_values`` are the different standardised values of
+    all rows of the id, of which there are at most as many as distinct labels.
+    """
+    standard = {
+        "specialty": ("specialty", F.col("specialty")),
+        "country": ("country", canonical("country", "country")),
+        "territory_id": ("territory_id", F.upper(strip_ws("territory_id"))),
+        "tier": ("hcp_tier", canonical("hcp_tier", "tier")),
+    }
+    given = prescribers.groupBy(F.col("hcp_id").alias("_g_id")).agg(
+        *[F.collect_set(value).alias(f"_all_{name}") for name, (_, value) in standard.items()])
+    target = targeting.select(
+        F.col("hcp_id").alias("_t_id"),
+        F.col("hcp_tier").alias("_raw_tier"), canonical("hcp_tier", "tier").alias("_tier"),
+        F.col("priority").alias("_raw_priority"), canonical("priority", "priority").alias("_priority"),
+    )
+    master = dedupe_prescribers(prescribers)
+    rows = master.join(given, master.hcp_id.eqNullSafe(F.col("_g_id"))).join(target, master.hcp_id == F.col("_t_id"), "left")
+
+    def traced(name: str, value: Column, source: Column, raw: Column, given: Column) -> Column:
+        others = F.sort_array(F.filter(F.array_distinct(given), lambda v: v.isNotNull() & ~v.eqNullSafe(value)))
+        known = value.isNotNull()
+        return F.struct(
+            F.lit(name).alias("attribute"), value.alias("value"), F.when(known, source).alias("source_table"),
+            F.when(known, raw).alias("raw_value"), others.alias("other_values"))
+
+    traces = [
+        traced(name, standard[name][1], F.lit("prescribers"), F.col(standard[name][0]), F.col(f"_all_{name}"))
+        for name in ("specialty", "country", "territory_id")
+    ]
+    targeted = F.col("_tier").isNotNull()
+    traces.append(traced(
+        "tier", F.coalesce("_tier", standard["tier"][1]), F.when(targeted, "targeting").otherwise("master"),
+        F.when(targeted, F.col("_raw_tier")).otherwise(F.col("hcp_tier")), F.array_append("_all_tier", F.col("_tier"))))
+    traces.append(traced("priority", F.col("_priority"), F.lit("targeting"), F.col("_raw_priority"), F.array("_priority")))
+    return rows.select("hcp_id", F.inline(F.array(*traces)))
+
+
 def master_ids(prescribers: DataFrame) -> DataFrame:
     """Distinct non-NULL master ids, for existence checks."""
     return prescribers.select(F.col("hcp_id").alias("_m_id")).where(F.col("_m_id").isNotNull()).distinct()

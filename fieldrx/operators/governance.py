@@ -6,8 +6,9 @@ name is keyed on a word it must contain as a whole token (its first inner word,
 bounded by white space inside the name) plus the first characters of the word
 after it. Note tokens produce the same keys, an equi-join pairs each note with
 the few names that can occur in it, and only those are verified and replaced.
-Names too short to have an inner word are keyed on their first characters
-against the note's character n-grams instead, so every name is handled exactly.
+A name of a single word can lie inside a longer word; the distinct words of all
+notes are searched for such names once, and the words that hold one become keys
+as well, so every name takes the same join.
 """
 
 from __future__ import annotations
@@ -20,14 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldrx.functions.dates import AS_OF, end_of_day_utc
-from fieldrx.operators.layout import spread
 from fieldrx.functions.text import DETECTORS, EMAIL, PHONE, WS, WS_CLASS, contains_match, full_match, has_text, strip_ws
 
 NAME_TOKEN, EMAIL_TOKEN, PHONE_TOKEN = "[NAME]", "[EMAIL]", "[PHONE]"
 CLEARED_ROLES = ("medical_affairs", "data_steward")
 KEY_SEP = "\u0001"
 KEY_END = "\u0002"
-SHORT_NAME_PREFIX = 3
+WORD_KEY = 3
 
 
 # --------------------------------------------------------------------------
@@ -57,7 +57,7 @@ def classify_pii(tables: Mapping[str, DataFrame], detectors: Mapping[str, str] =
                     F.col(nv).alias("n_values"), F.col(f"{c}__{det}__whole").alias("n_whole"),
                     F.col(f"{c}__{det}__emb").alias("n_embedded"),
                 ))
-        parts.append(spread(df.select(*cols)).agg(*aggs).select(F.inline(F.array(*rows))))
+        parts.append(df.select(*cols).agg(*aggs).select(F.inline(F.array(*rows))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -96,21 +96,19 @@ def mask_columns(df: DataFrame, cleared: bool | Column, name_col: str = "hcp_ful
 # Redaction
 # --------------------------------------------------------------------------
 def name_lexicon(prescribers: DataFrame, name_col: str = "hcp_full_name") -> DataFrame:
-    """Distinct trimmed, non-blank master names with their lookup keys."""
+    """Distinct trimmed, non-blank master names with their lookup keys.
+
+    ``anchor_key`` is NULL for a name of one word, which has no neighbouring words.
+    """
     names = prescribers.select(strip_ws(name_col).alias("name")).where(has_text("name")).distinct()
     lc = F.lower("name")
     words = F.split(lc, f"{WS}+")
     first, last = words.getItem(0), F.try_element_at(words, F.lit(2))
     shared = F.when(F.length(last) >= 4, 4).when(F.length(last) >= 2, 2).otherwise(1)
-    inner = F.size(words) >= 2
     anchor_key = F.when(
         F.size(words) == 2, F.concat(F.right(first, F.lit(1)), F.lit(f"{KEY_SEP}="), F.left(last, shared))
-    ).otherwise(F.concat(words.getItem(1), F.lit(KEY_SEP), F.substring(F.try_element_at(words, F.lit(3)), 1, 2)))
-    return names.select(
-        lc.alias("name_lc"),
-        F.when(inner, anchor_key).alias("anchor_key"),
-        F.when(~inner, F.substring(lc, 1, SHORT_NAME_PREFIX)).alias("prefix_key"),
-    )
+    ).when(F.size(words) > 2, F.concat(words.getItem(1), F.lit(KEY_SEP), F.substring(F.try_element_at(words, F.lit(3)), 1, 2)))
+    return names.select(lc.alias("name_lc"), anchor_key.alias("anchor_key"))
 
 
 def _anchor_keys(text_lc: Column) -> Column:
@@ -132,42 +130,45 @@ def _anchor_keys(text_lc: Column) -> Column:
     return F.array_distinct(F.filter(parts, lambda k: F.instr(k, KEY_SEP) > 0))
 
 
-def _prefix_keys(text_lc: Column) -> Column:
-    """Every distinct substring of 1 to 3 characters of the text."""
-    idx = F.sequence(F.lit(1), F.greatest(F.length(text_lc), F.lit(1)))
-    grams = F.flatten(F.transform(idx, lambda i: F.array(*[F.substring(text_lc, i, k) for k in range(1, SHORT_NAME_PREFIX + 1)])))
-    return F.array_distinct(F.filter(grams, lambda g: g != ""))
+def _pieces(token: Column) -> Column:
+    """Every distinct substring of a token with up to ``WORD_KEY`` characters."""
+    at = F.sequence(F.lit(1), F.greatest(F.length(token), F.lit(1)))
+    return F.array_distinct(F.flatten(F.transform(at, lambda i: F.transform(
+        F.sequence(F.lit(1), F.lit(WORD_KEY)), lambda n: F.substring(token, i, n)))))
+
+
+def _words_with_names(words: DataFrame, names: DataFrame) -> DataFrame:
+    """``anchor_key, name_lc``: the distinct words of the texts that contain a one-word name.
+
+    A name without white space lies inside a single word, so it is looked for
+    in the vocabulary, which grows far more slowly than the texts.
+    """
+    keyed = names.withColumn("_start", F.substring("name_lc", 1, WORD_KEY))
+    return (
+        words.select("anchor_key", F.explode(_pieces(F.col("anchor_key"))).alias("_start"))
+        .join(keyed, "_start")
+        .where(F.contains("anchor_key", "name_lc"))
+        .select("anchor_key", "name_lc")
+    )
 
 
 def _quote_literal(name: Column) -> Column:
     return F.concat(F.lit("(?iu)\\Q"), F.replace(name, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
 
 
-def candidate_names(texts: DataFrame, lexicon: DataFrame, id_col: str, text_col: str,
-                    include_short_names: bool | None = None) -> DataFrame:
+def candidate_names(texts: DataFrame, lexicon: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id_col, _cands)``: lexicon entries that may occur in each text.
 
     Candidates share a key with the text; callers verify them with ``instr``.
-    ``include_short_names`` forces the n-gram path for entries without an
-    inner word on or off; by default it runs only when such entries exist.
     """
-    base = texts.select(id_col, F.lower(F.col(text_col)).alias("_lc"))
-    anchored = lexicon.where(F.col("anchor_key").isNotNull()).select("anchor_key", "name_lc")
-    cands = (
-        base.select(id_col, F.explode(_anchor_keys(F.col("_lc"))).alias("anchor_key"))
-        .join(anchored, "anchor_key")
-        .select(id_col, "name_lc")
-    )
-    short = lexicon.where(F.col("prefix_key").isNotNull()).select("prefix_key", "name_lc")
-    if include_short_names is None:
-        include_short_names = not short.isEmpty()
-    if include_short_names:
-        cands = cands.unionByName(
-            base.select(id_col, F.explode(_prefix_keys(F.col("_lc"))).alias("prefix_key"))
-            .join(short, "prefix_key")
-            .select(id_col, "name_lc")
-        )
-    return cands.groupBy(id_col).agg(F.collect_set("name_lc").alias("_cands"))
+    lc = F.lower(F.col(text_col))
+    words = F.array_distinct(F.filter(F.split(lc, f"{WS}+"), lambda w: w != ""))
+    vocabulary = texts.select(F.explode(words).alias("anchor_key")).distinct()
+    one_word = lexicon.where(F.col("anchor_key").isNull()).select("name_lc")
+    names = lexicon.where(F.col("anchor_key").isNotNull()).select("anchor_key", "name_lc").unionByName(
+        _words_with_names(vocabulary, one_word))
+    keys = texts.select(id_col, F.explode(F.concat(_anchor_keys(lc), words)).alias("anchor_key"))
+    return keys.join(names, "anchor_key").groupBy(id_col).agg(F.collect_set("name_lc").alias("_cands"))
 
 
 def found_names(text: Column, cands: Column) -> Column:
@@ -177,13 +178,13 @@ def found_names(text: Column, cands: Column) -> Column:
 
 
 def redact_text(notes: DataFrame, lexicon: DataFrame, id_col: str = "note_id", text_col: str = "note_text",
-                out_col: str = "redacted_text", include_short_names: bool | None = None) -> DataFrame:
+                out_col: str = "redacted_text") -> DataFrame:
     """Replace master names, then emails, then phone numbers in a text column.
 
     Names match case-insensitively as substrings, longer names first. ``notes``
     must have one row per ``id_col``.
     """
-    per_note = candidate_names(notes, lexicon, id_col, text_col, include_short_names)
+    per_note = candidate_names(notes, lexicon, id_col, text_col)
     joined = notes.join(per_note, id_col, "left")
     found = found_names(F.col(text_col), F.col("_cands"))
     longest_first = F.transform(
@@ -197,35 +198,31 @@ def redact_text(notes: DataFrame, lexicon: DataFrame, id_col: str = "note_id", t
     return joined.withColumn(out_col, redact_patterns(named)).drop("_cands")
 
 
-def pii_leaks(outputs: Mapping[str, DataFrame], prescribers: DataFrame) -> DataFrame:
+def pii_leaks(outputs: Mapping[str, DataFrame], prescribers: DataFrame, masked_emails: Mapping[str, str] | None = None) -> DataFrame:
     """Rows of each output whose text holds a master name or email, or any email or phone.
 
     Each row is read as the text of its string columns. Equal texts are counted
     once with their multiplicity, and the master names and emails are found
     with the same keyed join as redaction, so the audit scales with the data.
+    ``masked_emails`` names an output's column where ``***@`` and a domain is
+    the mask itself; anywhere else such a text counts as an email.
     """
-    names = name_lexicon(prescribers)
-    emails = prescribers.select(strip_ws("email").alias("e")).where(has_text("e")).select(
-        F.lower("e").alias("name_lc")).distinct()
-    lexicon = names.unionByName(emails.select(
-        "name_lc", F.lit(None).cast("string").alias("anchor_key"),
-        F.substring("name_lc", 1, SHORT_NAME_PREFIX).alias("prefix_key")).where(
-        ~F.col("name_lc").rlike(EMAIL)))
-    include_short = not lexicon.where(F.col("prefix_key").isNotNull()).isEmpty()
+    emails = prescribers.select(F.lower(strip_ws("email")).alias("name_lc")).where(
+        has_text("name_lc") & ~F.col("name_lc").rlike(EMAIL)).distinct()
+    lexicon = name_lexicon(prescribers).unionByName(name_lexicon(emails, "name_lc"))
     parts = []
     for output_name, df in outputs.items():
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-        text = F.concat_ws("\n", *[F.col(c) for c in cols]) if cols else F.lit("")
-        texts = df.select(text.alias("_text")).groupBy("_text").agg(F.count(F.lit(1)).alias("_n")).withColumn(
-            "_id", F.sha2(F.col("_text"), 256))
-        texts = spread(texts, "_id")
-        cands = candidate_names(texts, lexicon, "_id", "_text", include_short)
-        j = texts.join(cands, "_id", "left")
-        # A masked email keeps only its domain behind asterisks; that is not
-        # personal data, so the asterisks are dropped before the detectors run.
-        unmasked = F.regexp_replace(F.col("_text"), r"\*+@", "@")
-        leak = (F.size(found_names(F.col("_text"), F.col("_cands"))) > 0) | unmasked.rlike(EMAIL) | unmasked.rlike(PHONE)
-        parts.append(j.agg(
+        masked = (masked_emails or {}).get(output_name)
+        mask = F.when(~F.col(masked).rlike(f"^\\*{{3}}@[^{WS_CLASS}@*]+$"), F.col(masked)) if masked else None
+        text = F.concat_ws("\n", *cols)
+        detectable = F.concat_ws("\n", *[mask if c == masked else F.col(c) for c in cols])
+        matched = detectable.rlike(EMAIL) | detectable.rlike(PHONE)
+        texts = df.select(text.alias("_text"), matched.alias("_matched")).groupBy("_text", "_matched").agg(
+            F.count("*").alias("_n")).withColumn("_id", F.sha2("_text", 256))
+        found = texts.join(candidate_names(texts, lexicon, "_id", "_text"), "_id", "left")
+        leak = F.col("_matched") | (F.size(found_names(F.col("_text"), F.col("_cands"))) > 0)
+        parts.append(found.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_scanned"),
             F.coalesce(F.sum(F.when(leak, F.col("_n"))), F.lit(0)).cast("bigint").alias("leaks"),
         ).select(F.lit(output_name).alias("output_name"), "rows_scanned", "leaks"))

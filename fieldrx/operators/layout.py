@@ -1,11 +1,4 @@
-"""Partition layout helpers for CPU-heavy stages.
-
-Text work (regular expressions, tokenising, redaction) costs CPU per row, not
-bytes. A table stored in a few large row groups scans as a few tasks, and
-adaptive execution coalesces small shuffles by bytes, so such work can end up
-on a handful of cores. These helpers give those stages a partition floor; they
-change nothing for inputs that already have enough partitions.
-"""
+"""Partition layout helpers: parallelism of text work and keys of outer joins."""
 
 from __future__ import annotations
 
@@ -19,18 +12,6 @@ def target_partitions(df: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Repartition to at least the session's parallelism when the input has fewer partitions.
-
-    With ``keys`` the rows are hash-partitioned on them (so a later aggregate
-    or join on the same keys needs no further shuffle); otherwise round-robin.
-    """
-    n = target_partitions(df)
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n, *keys) if keys else df.repartition(n)
-
-
 def spread_null_key(key: Column, row_id: Column) -> Column:
     """A join key that spreads missing keys instead of piling them on one partition.
 

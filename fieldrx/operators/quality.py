@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from fieldrx.functions.dates import utc_text
 from fieldrx.functions.labels import canonical
 from fieldrx.functions.text import is_blank, strip_ws
-from fieldrx.operators.layout import spread
 
 RESULT_COLUMNS = ["table_name", "rule", "column_name", "checked", "failed", "fail_rate"]
 
@@ -285,7 +284,7 @@ def profile_columns(tables: Mapping[str, DataFrame], exact: bool = True, lg_conf
             rows.append(F.struct(*fields))
         part = _agg_rows(df, aggs, rows)
         if exact:
-            counts = distinct_counts(spread(df))
+            counts = distinct_counts(df)
             part = part.join(counts, "column_name", "left").withColumn(
                 "n_distinct", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint"))
         dname = "n_distinct" if exact else "approx_distinct"

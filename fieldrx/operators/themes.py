@@ -9,7 +9,9 @@ regular expressions, evaluated row by row in the JVM with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Visit themes and their cue phrases, in tie-break order.
@@ -60,3 +62,32 @@ def classify_themes(notes: DataFrame, id_col: str = "note_id", text_col: str = "
         matched.alias("themes"),
         best["score"].cast("int").alias("cue_hits"),
     )
+
+
+def themes_by_trend(notes: DataFrame, trend: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """What reps noted about prescribers whose volume falls, holds or grows.
+
+    ``notes`` are curated notes and ``trend`` has one row per known prescriber.
+    Notes are first counted per prescriber and theme, so a prescriber with very
+    many notes is a few rows in the join. ``share`` is the part of a trend's
+    noted prescribers that a theme was noted for.
+    """
+    dated = notes.where(F.col("note_date").between(F.lit(start), F.lit(end)) & F.col("hcp_id").isNotNull())
+    best = F.array_min(theme_scores(F.col("note_text")))
+    theme = F.when(best["score"] > 0, best["theme"]).otherwise(F.lit("other"))
+    latest = F.struct("note_date", "note_id")
+    per_prescriber = (
+        dated.select("hcp_id", "note_id", "note_date", theme.alias("theme"))
+        .groupBy("hcp_id", "theme").agg(F.count("*").alias("notes"), F.max(latest).alias("latest"))
+        .groupBy("hcp_id").agg(F.collect_list(F.struct("theme", "notes", "latest")).alias("themes"))
+        .join(trend.select("hcp_id", "trend"), "hcp_id")
+    )
+    # The row with theme NULL counts the prescribers of a trend.
+    noted = F.concat(F.array(F.struct(
+        F.lit(None).cast("string").alias("theme"), F.lit(0).cast("bigint").alias("notes"),
+        F.element_at("themes", 1)["latest"].alias("latest"))), F.col("themes"))
+    counts = per_prescriber.select("trend", F.inline(noted)).groupBy("trend", "theme").agg(
+        F.count("*").alias("prescribers"), F.sum("notes").alias("notes"), F.max("latest").alias("latest"))
+    of_trend = F.max(F.when(F.col("theme").isNull(), F.col("prescribers"))).over(Window.partitionBy("trend"))
+    return counts.withColumn("share", F.col("prescribers") / of_trend).where("theme is not null").select(
+        "trend", "theme", "prescribers", "notes", "share", F.col("latest.note_id").alias("latest_note_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrx.functions.dates import AS_OF, TrendWindows
-from fieldrx.operators import curate, governance, metrics, search
+from fieldrx.operators import answers, curate, governance, metrics, search
 from fieldrx.operators.layout import spread_null_key
 from fieldrx.session import checkpoint_dir
 from fieldrx.sources.layers import Layers
@@ -86,7 +86,8 @@ class Context:
 
     @cached_property
     def redacted(self) -> DataFrame:
-        red = governance.redact_text(self.notes.select("note_id", "hcp_id", "note_date", "note_text"), self.lexicon)
+        usable = curate.usable_notes(self.raw.field_notes)
+        red = governance.redact_text(usable.select("note_id", "hcp_id", "note_date", "note_text"), self.lexicon)
         return red.select("note_id", "hcp_id", "note_date", "redacted_text")
 
     @property
@@ -106,6 +107,10 @@ class Context:
     def latest(self) -> DataFrame:
         return search.latest_notes(self.redacted, self.as_of, k=3)
 
+    @cached_property
+    def flagship(self) -> DataFrame:
+        return answers.declining_with_notes(self.golden, self.trend, self.latest)
+
     @cached_property
     def facts(self) -> DataFrame:
         return search.extract_note_facts(self.redacted)

@@ -54,9 +54,15 @@ def golden_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.publish(ctx.golden, "curated", "golden_prescribers")
 
 
+def trace_golden_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source of each value of the golden master, with the other values its sources gave."""
+    raw = Context(spark, data_dir).raw
+    return curate.trace_golden_values(raw.prescribers, raw.targeting)
+
+
 def curate_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean prescriptions to the curated layer, rejects with reasons to quarantine."""
-    ctx = Context(spark, data_dir)
+    ctx = Context(spark, data_dir).stage("tagged_rx")
     ctx.publish(ctx.quarantine, "quarantine", "prescriptions")
     return ctx.publish(ctx.clean_rx, "curated", "prescriptions")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldrx.operators import curate, defects, generate, quality
 from fieldrx.plans.context import Context
+from fieldrx.session import run_folder
 
 ROWS_PER_PARTITION = 1_000_000
 
@@ -38,7 +39,7 @@ def generate_tables(spark: SparkSession, sizes: dict[str, int], cfg: generate.Ge
 def write_raw_layer(tables: dict[str, DataFrame], folder: str) -> None:
     """Write tables as ``<folder>/<name>.parquet``, the layout raw readers expect."""
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        df.write.parquet(f"{folder}/{name}.parquet")
 
 
 def generate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +49,7 @@ def generate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
               for name in ("prescriptions", "territories", "field_notes")}
     counts["prescribers"] = raw.prescribers.select("hcp_id").distinct().count()
     cfg = generate.GeneratorConfig(n_prescribers=max(counts["prescribers"], 1), n_territories=counts["territories"])
-    ctx = Context(spark, data_dir)
-    folder = f"{ctx.lake.root}/generated/v{abs(hash(tuple(sorted(counts.items())))) % 10**8:08d}"
+    folder = run_folder(spark, "generated")
     write_raw_layer(generate_tables(spark, counts, cfg), folder)
     written = Context(spark, folder).raw
     return quality.table_row_counts({name: written.table(name) for name in

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldrx.operators import metrics
 from fieldrx.operators.semantic import Dimension, Join, Measure, SemanticModel, Table
@@ -10,10 +11,17 @@ from fieldrx.plans.context import Context
 
 
 def field_model(ctx: Context) -> SemanticModel:
-    """The declared model: facts and notes roll up to prescribers, prescribers to territories."""
+    """The declared model: facts and notes roll up to prescribers, prescribers to territories.
+
+    Region and territory are the prescriber's for facts, notes and prescribers,
+    and the territory's own for territory measures.
+    """
+    flags = ctx.raw.targeting.select("hcp_id", "high_priority_obesity", "high_priority_diabetes")
+    patients = ctx.territories.select("territory_id", F.col("addressable_patients").alias("territory_patients"))
+    people = ctx.golden.join(flags, "hcp_id", "left").join(patients, "territory_id", "left")
     return SemanticModel(
         tables=[
-            Table("prescribers", ctx.golden, "hcp_id"),
+            Table("prescribers", people, "hcp_id"),
             Table("prescriptions", ctx.clean_rx, "prescription_id"),
             Table("notes", ctx.notes, "note_id"),
             Table("territories", ctx.territories, "territory_id"),
@@ -21,33 +29,52 @@ def field_model(ctx: Context) -> SemanticModel:
         joins=[
             Join("prescriptions", "hcp_id", "prescribers"),
             Join("notes", "hcp_id", "prescribers"),
-            Join("prescribers", "territory_id", "territories", required=False),
         ],
         dimensions=[
-            Dimension("region", "prescribers", "region"),
-            Dimension("tier", "prescribers", "tier"),
-            Dimension("country", "prescribers", "country"),
-            Dimension("product", "prescriptions", "product"),
+            Dimension("region", {"prescribers": "region", "territories": "region"}),
+            Dimension("territory", {"prescribers": "territory_id", "territories": "territory_id"}),
+            *[Dimension(name, {"prescribers": name}) for name in ("country", "tier", "specialty", "priority")],
+            Dimension("obesity", {"prescribers": "high_priority_obesity"}),
+            Dimension("diabetes", {"prescribers": "high_priority_diabetes"}),
+            Dimension("month", {
+                "prescriptions": "date_format(prescription_date, 'yyyy-MM')", "notes": "date_format(note_date, 'yyyy-MM')"}),
+            Dimension("product", {"prescriptions": "product"}),
         ],
         measures=[
-            Measure("prescribers", "prescribers", "count"),
-            Measure("rx_count", "prescriptions", "count"),
-            Measure("units", "prescriptions", "sum", "quantity"),
-            Measure("copay_total", "prescriptions", "sum", "copay_amount", cast="decimal(20,2)"),
-            Measure("notes", "notes", "count"),
-            Measure("patients", "prescribers", "sum_once_per", "territories.addressable_patients",
-                    once_per="prescribers.territory_id"),
+            Measure("rx_count", "prescriptions", default_zero=True),
+            Measure("units", "prescriptions", "quantity", default_zero=True),
+            Measure("copay_total", "prescriptions", "copay_amount", cast="decimal(20,2)", default_zero=True),
+            Measure("prescribers", "prescribers", default_zero=True),
+            Measure("engagement", "prescribers", "digital_engagement_score",
+                    weight="int(digital_engagement_score is not null)", cast="double"),
+            Measure("patients", "prescribers", "territory_patients", once_per="territory_id", default_zero=True),
+            Measure("notes", "notes", default_zero=True),
+            Measure("addressable_patients", "territories", "addressable_patients"),
+            Measure("active_reps", "territories", "active_reps"),
+            Measure("penetration", "territories", "market_penetration * addressable_patients",
+                    weight="if(market_penetration is null, 0, addressable_patients)", cast="double"),
         ],
     )
 
 
 def semantic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All measures by golden region and tier, each at its own grain."""
-    model = field_model(Context(spark, data_dir).stage("golden", "clean_rx", "notes"))
+    model = field_model(Context(spark, data_dir).stage("golden"))
     model.validate_keys()
     return model.query(["prescribers", "rx_count", "units", "copay_total", "notes", "patients"], ["region", "tier"])
 
 
+def breakdowns(ctx: Context) -> DataFrame:
+    model = field_model(ctx)
+    model.validate_keys()
+    return model.breakdowns([m.name for m in model.measures if not m.once_per])
+
+
+def metric_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every measure by every dimension it reaches: volumes, tiers, therapy priorities, territory standing."""
+    return breakdowns(Context(spark, data_dir).stage("golden"))
+
+
 def volume_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume with change from the previous month."""
     return metrics.volume_by_period(Context(spark, data_dir).clean_rx)

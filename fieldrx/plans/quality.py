@@ -112,10 +112,14 @@ def check_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_consistency(ctx.raw.prescriptions, ctx.raw.field_notes, ctx.golden)
 
 
+def raw_report(ctx: Context) -> DataFrame:
+    return full_report(_raw_tables(ctx), ctx.golden, ctx.as_of)
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole rule set on the raw layer, written as this run's results and appended to the history."""
     ctx = Context(spark, data_dir)
-    report = ctx.publish(full_report(_raw_tables(ctx), ctx.golden, ctx.as_of), "quality", "results")
+    report = ctx.publish(raw_report(ctx), "quality", "results")
     run_id = uuid.uuid4().hex
     history = report.select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("run_at"), *report.columns)
     history.write.mode("append").parquet(f"{ctx.lake.table_dir('quality', 'history')}")
@@ -136,7 +140,7 @@ def curated_tables(ctx: Context) -> dict[str, DataFrame]:
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule before and after curation, side by side."""
     ctx = Context(spark, data_dir).stage("golden", "clean_rx", "notes")
-    raw = full_report(_raw_tables(ctx), ctx.golden, ctx.as_of)
+    raw = raw_report(ctx)
     cur_tables = curated_tables(ctx)
     cur = full_report(cur_tables, ctx.golden, ctx.as_of, parents=cur_tables)
     keys = ["table_name", "rule", "column_name"]
@@ -148,7 +152,7 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks whose failure rate exceeds the allowed threshold."""
     ctx = Context(spark, data_dir)
-    return quality.quality_breaches(full_report(_raw_tables(ctx), ctx.golden, ctx.as_of), ctx.raw.quality_thresholds)
+    return quality.quality_breaches(raw_report(ctx), ctx.raw.quality_thresholds)
 
 
 def join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,16 @@
 Plain Parquet has no transactions and a table cannot overwrite itself, so each
 replacement of a table is written to a new version folder::
 
-    <root>/<layer>/<table>/v00000003/part-*.parquet  (+ _SUCCESS)
+    <root>/<layer>/<table>/v00000003-<random>/part-*.parquet  (+ _SUCCESS)
 
 Readers take the highest version whose ``_SUCCESS`` marker exists, so a reader
 never sees a half-written table and a failed write leaves the previous version
-in force. A rerun writes an identical new version, which keeps jobs idempotent.
+in force. Two jobs that publish at once may take the same number but never the
+same folder; the greater folder name is then in force.
+
+A run that replaces a table again and again keeps its own last two versions and
+removes its older ones. Versions of other runs may still have readers and are
+never removed here; ``superseded`` lists them for the storage's retention job.
 
 Appends that must survive replays (streaming micro-batches, run histories) go
 to ``<root>/<layer>/<table>/batch_id=<n>`` with overwrite semantics, so writing
@@ -17,10 +22,12 @@ the same batch twice leaves one copy.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
+KEPT_VERSIONS = 2
 
 
 class Layers:
@@ -29,6 +36,7 @@ class Layers:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
 
     # -- paths and listing (driver-side metadata only) -----------------------
     def table_dir(self, layer: str, name: str) -> str:
@@ -43,42 +51,54 @@ class Layers:
         fs, jpath = self._fs(path)
         return fs.exists(jpath)
 
-    def versions(self, layer: str, name: str) -> list[int]:
-        """Committed versions of a table, oldest first."""
+    def _committed(self, layer: str, name: str) -> list[tuple[int, str]]:
+        """Number and folder of each committed version, the one in force last."""
         base = self.table_dir(layer, name)
         fs, jpath = self._fs(base)
         if not fs.exists(jpath):
             return []
-        found = []
-        for status in fs.listStatus(jpath):
-            match = _VERSION.match(status.getPath().getName())
-            if match and fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(match.group(1)))
-        return sorted(found)
+        names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+        return [(int(match.group(1)), f"{base}/{n}") for n in sorted(names)
+                if (match := _VERSION.match(n)) and self._exists(f"{base}/{n}/_SUCCESS")]
 
-    def version_dir(self, layer: str, name: str, version: int) -> str:
-        return f"{self.table_dir(layer, name)}/v{version:08d}"
+    def versions(self, layer: str, name: str) -> list[int]:
+        """Numbers of the committed versions of a table, oldest first."""
+        return sorted({number for number, _ in self._committed(layer, name)})
+
+    def version_dir(self, layer: str, name: str, version: int | None = None) -> str:
+        """Folder of a committed version, by default the one in force."""
+        found = [path for number, path in self._committed(layer, name) if version in (None, number)]
+        if not found:
+            raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
+        return found[-1]
+
+    def superseded(self, layer: str, name: str) -> list[str]:
+        """Folders of the committed versions that are no longer in force."""
+        return [path for _, path in self._committed(layer, name)[:-1]]
 
     # -- whole-table replacement ----------------------------------------------
     def publish(self, df: DataFrame, layer: str, name: str, version: int | None = None) -> DataFrame:
         """Write ``df`` as the next version of a table and return a scan of it.
 
         ``version`` pins the version number (a streaming batch id, for example);
-        rewriting a pinned version replaces it, which makes replays harmless.
+        a replay writes the same rows under the same number.
         """
         if version is None:
             existing = self.versions(layer, name)
             version = (existing[-1] + 1) if existing else 1
-        path = self.version_dir(layer, name, version)
-        df.write.mode("overwrite").parquet(path)
+        table = self.table_dir(layer, name)
+        path = f"{table}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        own = self._written.setdefault(table, [])
+        own.append(path)
+        while len(own) > KEPT_VERSIONS:
+            fs, oldest = self._fs(own.pop(0))
+            fs.delete(oldest, True)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """Scan the latest committed version of a table."""
-        existing = self.versions(layer, name)
-        if not existing:
-            raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
-        return self.spark.read.parquet(self.version_dir(layer, name, existing[-1]))
+        """Scan the version of a table that is in force."""
+        return self.spark.read.parquet(self.version_dir(layer, name))
 
     # -- replay-safe appends ----------------------------------------------------
     def append(self, df: DataFrame, layer: str, name: str, batch_id: int) -> None:

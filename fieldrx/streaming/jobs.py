@@ -2,9 +2,9 @@
 
 Each run streams the raw table found in ``data_dir`` through its job with an
 ``availableNow`` trigger, so it processes everything that has arrived and
-stops, then returns the maintained table. Every run gets its own folder under
-the session's checkpoint folder for offsets, state and written tables;
-pointing a later run at the same folder resumes where the last one stopped.
+stops, then returns the maintained table. Offsets, state and written tables lie
+in one folder per job and data folder, so the next run takes only files that
+have arrived since. A file is known by its name: new rows come as new files.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldrx.operators import governance
-from fieldrx.session import run_folder
+from fieldrx.plans.context import lake_root
 from fieldrx.sources.layers import Layers
 from fieldrx.sources.raw import RawTables, table_path
 from fieldrx.sources.schemas import FIELD_NOTES, PRESCRIBERS, PRESCRIPTIONS
@@ -22,6 +22,11 @@ from fieldrx.streaming.prescriptions import PrescriptionCurator, QualityMonitor,
 from fieldrx.streaming.source import read_stream, run_batches
 
 
+def job_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where a job keeps what it knows about one data folder, from run to run."""
+    return f"{lake_root(spark, data_dir)}/streams/{job}"
+
+
 def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -38,7 +43,7 @@ def refresh_master_run(spark: SparkSession, data_dir: str, folder: str, max_file
 
 def refresh_curated_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden master maintained by upserting arriving prescriber rows."""
-    return refresh_master_run(spark, data_dir, run_folder(spark, "refresh_curated_master")).result()
+    return refresh_master_run(spark, data_dir, job_folder(spark, data_dir, "refresh_curated_master")).result()
 
 
 def curate_prescriptions_run(spark: SparkSession, data_dir: str, folder: str, daily_volume: bool = False,
@@ -52,12 +57,12 @@ def curate_prescriptions_run(spark: SparkSession, data_dir: str, folder: str, da
 
 def stream_curate_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean prescriptions appended as they arrive; rejects go to quarantine."""
-    return curate_prescriptions_run(spark, data_dir, run_folder(spark, "stream_curate_prescriptions")).clean()
+    return curate_prescriptions_run(spark, data_dir, job_folder(spark, data_dir, "stream_curate_prescriptions")).clean()
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily clean units by prescription date, late arrivals counted apart."""
-    return curate_prescriptions_run(spark, data_dir, run_folder(spark, "stream_daily_volume"), daily_volume=True).daily()
+    return curate_prescriptions_run(spark, data_dir, job_folder(spark, data_dir, "stream_daily_volume"), daily_volume=True).daily()
 
 
 def monitor_quality_run(spark: SparkSession, data_dir: str, folder: str, max_files: int | None = None) -> QualityMonitor:
@@ -71,7 +76,7 @@ def monitor_quality_run(spark: SparkSession, data_dir: str, folder: str, max_fil
 
 def monitor_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running failure counts per prescription rule."""
-    return monitor_quality_run(spark, data_dir, run_folder(spark, "monitor_quality_stream")).result()
+    return monitor_quality_run(spark, data_dir, job_folder(spark, data_dir, "monitor_quality_stream")).result()
 
 
 def note_index_run(spark: SparkSession, data_dir: str, folder: str, max_files: int | None = None) -> NoteIndexer:
@@ -84,4 +89,4 @@ def note_index_run(spark: SparkSession, data_dir: str, folder: str, max_files: i
 
 def incremental_note_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Note postings maintained batch by batch, equal to a full rebuild."""
-    return note_index_run(spark, data_dir, run_folder(spark, "incremental_note_index")).postings()
+    return note_index_run(spark, data_dir, job_folder(spark, data_dir, "incremental_note_index")).postings()
