@@ -132,7 +132,7 @@ def territory_scorecard(clean: DataFrame, golden: DataFrame, territories: DataFr
     return base.select(
         "territory_id", "region", "units", "units_per_rep", "units_per_1000_patients",
         F.when(F.col("units_per_rep").isNotNull(), F.rank().over(rank_w)).cast("int").alias("rank_in_region"),
-        (weighted.cast("double") / patients.cast("double")).alias("region_penetration"),
+        F.try_divide(weighted.cast("double"), patients.cast("double")).alias("region_penetration"),
     )
 
 
@@ -267,14 +267,14 @@ def engagement_band(score: Column) -> Column:
     expr = F.when(score.isNull(), F.lit("unknown"))
     for lo, hi, label in ENGAGEMENT_BANDS:
         expr = expr.when(score.between(lo, hi), F.lit(label))
-    return expr
+    return expr.otherwise(F.lit("out of range"))
 
 
 def engagement_vs_volume(golden: DataFrame, trend: DataFrame) -> DataFrame:
     j = golden.select("hcp_id", "digital_engagement_score").join(trend.select("hcp_id", "units_recent"), "hcp_id", "left")
     g = j.groupBy(engagement_band(F.col("digital_engagement_score")).alias("band")).agg(
         F.count(F.lit(1)).alias("prescribers"), F.sum(_z("units_recent")).alias("units_recent"))
-    return g.where(F.col("band").isNotNull()).select(
+    return g.select(
         "band", "prescribers", _z("units_recent").alias("units_recent"),
         (F.col("units_recent") / F.col("prescribers")).alias("avg_units"))
 
