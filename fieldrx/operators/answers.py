@@ -11,11 +11,11 @@ from fieldrx.functions.dates import AS_OF, TrendWindows
 from fieldrx.functions.text import is_blank
 
 FLAGSHIP_COLUMNS = ["hcp_id", "territory_id", "units_recent", "units_prior", "pct_change", "note_rank", "note_id",
-                    "note_date", "redacted_text"]
+                    "note_date"]
 
 
 def declining_with_notes(golden: DataFrame, trend: DataFrame, latest: DataFrame, tier: str = "Tier 1",
-                         region: str = "Nordics") -> DataFrame:
+                         region: str = "Nordics", text_col: str = "redacted_text") -> DataFrame:
     """Prescribers of a tier in a territory region whose units trend down, with their latest notes.
 
     The region is the territory's region. Prescribers without notes keep one
@@ -24,7 +24,7 @@ def declining_with_notes(golden: DataFrame, trend: DataFrame, latest: DataFrame,
     sel = golden.where((F.col("tier") == tier) & (F.col("region") == region)).select("hcp_id", "territory_id")
     down = sel.join(trend.where(F.col("trend") == "down").select("hcp_id", "units_recent", "units_prior", "pct_change"),
                     "hcp_id")
-    return down.join(latest, "hcp_id", "left").select(*FLAGSHIP_COLUMNS)
+    return down.join(latest, "hcp_id", "left").select(*FLAGSHIP_COLUMNS, text_col)
 
 
 def answer_evidence(flagship: DataFrame, windows: TrendWindows = TrendWindows(), tier: str = "Tier 1",

@@ -139,9 +139,9 @@ def extract_note_facts(corpus: DataFrame, id_col: str = "note_id", text_col: str
     )
 
 
-def latest_notes(corpus: DataFrame, as_of: dt.date = AS_OF, k: int = 3) -> DataFrame:
+def latest_notes(corpus: DataFrame, as_of: dt.date = AS_OF, k: int = 3, text_col: str = "redacted_text") -> DataFrame:
     """Each prescriber's ``k`` most recent notes up to ``as_of``."""
     w = Window.partitionBy("hcp_id").orderBy(F.desc("note_date"), F.desc("note_id"))
     c = corpus.where(F.col("hcp_id").isNotNull() & (F.col("note_date") <= F.lit(as_of)))
     return c.withColumn("note_rank", F.row_number().over(w)).where(F.col("note_rank") <= k).select(
-        "hcp_id", F.col("note_rank").cast("int"), "note_id", "note_date", "redacted_text")
+        "hcp_id", F.col("note_rank").cast("int"), "note_id", "note_date", text_col)

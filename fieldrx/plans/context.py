@@ -109,7 +109,13 @@ class Context:
 
     @cached_property
     def flagship(self) -> DataFrame:
-        return answers.declining_with_notes(self.golden, self.trend, self.latest)
+        """The answer's notes are selected first, and only they are redacted, unless all notes already are."""
+        if "redacted" in self._staged:
+            return answers.declining_with_notes(self.golden, self.trend, self.latest)
+        recent = search.latest_notes(curate.usable_notes(self.raw.field_notes), self.as_of, k=3, text_col="note_text")
+        chosen = answers.declining_with_notes(self.golden, self.trend, recent, text_col="note_text")
+        chosen = self.publish(chosen, "work", "chosen_notes")
+        return governance.redact_text(chosen, self.lexicon).select(*answers.FLAGSHIP_COLUMNS, "redacted_text")
 
     @cached_property
     def facts(self) -> DataFrame:
