@@ -30,7 +30,7 @@ FAMILIES = [
     ("boost", "boost", r"boost software licen[cs]e|bsl", "1.0"),
     ("bsd", "bsd", r"(?:new |modified |simplified )?bsd(?: licen[cs]e)?", "0 1 2 3 4"),
     ("cc-by", "cc", r"(?:cc|creative commons)[ -](?:by|attribution)", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-nc", "nc", r"cc[ -]by[ -]nc", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-nc", "nc", r"cc[ -]by[ -]nc(?![ -](?:nd|sa))", "1.0 2.0 2.5 3.0 4.0"),
     ("cc-by-nc-nd", "nd", r"cc[ -]by[ -]nc[ -]nd", "1.0 2.0 2.5 3.0 4.0"),
     ("cc-by-nc-sa", "sa", r"cc[ -]by[ -]nc[ -]sa", "1.0 2.0 2.5 3.0 4.0"),
     ("cc-by-nd", "nd", r"cc[ -]by[ -]nd", "1.0 2.0 2.5 3.0 4.0"),
@@ -143,7 +143,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     has_keyword = F.lit(False)
     for keyword in PLAIN_KEYWORDS:
         has_keyword = has_keyword | F.contains("lowered", F.lit(keyword))
-    around = rf"(?:[^\n]{{0,80}}?(?:{'|'.join(KEYWORDS)}))+[^\n]{{0,120}}"
+    # The possessive ++ is matched in a loop; a plain + recurses once per keyword and overflows the stack on long lines.
+    around = rf"(?:[^\n]{{0,80}}?(?:{'|'.join(KEYWORDS)}))++[^\n]{{0,120}}"
     before_last = F.regexp_extract("text", rf"(?s)^(.*)(?:{any_phrase})", 1)
     words = lambda column: F.regexp_count(column, F.lit(WORD)).cast("long")
     gated = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("lowered", F.lower("text"))

@@ -23,6 +23,7 @@ from fieldrx.llm import (
     toxicity,
     url_filter,
 )
+from fieldrx.llm.tables import sample_by_hash
 
 # Made-up texts for the tests: nulls, blanks, copies, near copies, one very long text.
 RNG = random.Random(4)
@@ -226,6 +227,21 @@ def test_url_rules_and_templates(spark):
     assert {r["template"] for r in url_filter.rejected_templates(known).where("rejected").collect()} == {"h/bad"}
 
 
+def test_sample_takes_the_smallest_hashes_of_each_group(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 30, "rare").otherwise("hot").alias("kind"))
+    hashes = {r["doc_id"]: (r["kind"], r["h"]) for r in rows.withColumn("h", F.xxhash64("doc_id")).collect()}
+    got = {r["doc_id"] for r in sample_by_hash(rows, "kind", 50).collect()}
+    hot = sorted((i for i, (kind, _) in hashes.items() if kind == "hot"), key=lambda i: hashes[i][1])
+    assert got == {*range(30), *hot[:50]}
+    assert sample_by_hash(rows.where("doc_id < 0"), "kind", 50).count() == 0
+
+
+def test_license_words_may_fill_a_long_line(spark):
+    rows = spark.createDataFrame([(1, "gpl " * 30_000), (2, "cc by-nc-sa, not cc by-nc")], "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(rows).collect()}
+    assert got == {1: ["gpl"], 2: ["cc-by", "cc-by-nc", "cc-by-nc-sa"]}
+
+
 def test_license_statements(spark, empty):
     texts = {
         "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc", "Under the GNU Lesser General Public License v3": "gpl,lgpl",
