@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrx.llm.tables import read
+from fieldrx.llm.tables import read, sample_by_hash, staged
 
 DIMENSIONS = 2048
 SYMBOLS = 64
@@ -107,13 +107,8 @@ def learn_profiles(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     teach nothing. The counts that reach the driver are bounded by languages
     times trigrams.
     """
-    from pyspark.sql import Window
-
     usable = labelled.where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        usable.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
-    )
+    chosen = sample_by_hash(staged(usable.select("doc_id", "lang"), "language-labels"), "lang", per_language)
     sample = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select("lang", "text")
     counts = count_trigrams(sample).toPandas()
     return profile_products(counts) if len(counts) else ([], np.zeros((TRIGRAMS, 0), np.float32))

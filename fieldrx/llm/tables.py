@@ -56,6 +56,24 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread:
     )
 
 
+def sample_by_hash(rows: DataFrame, group: str, per_group: int, id_col: str = "doc_id") -> DataFrame:
+    """At most ``per_group`` rows of each group: those whose ids have the smallest hashes.
+
+    The hash alone first thins a group to about twice that number, so the task
+    that ranks what is left has little to do however large the group is.
+    """
+    from pyspark.sql import Window
+
+    hashed = F.xxhash64(id_col)
+    sizes = staged(rows.groupBy(group).agg(F.count("*").alias("_group_size")), "sample-groups")
+    share = hashed / F.lit(float(1 << 64)) + 0.5
+    thinned = join_groups(rows, sizes, group, "_group_size", hashed).where(
+        share * F.col("_group_size") <= 2 * per_group + 100
+    )
+    order = Window.partitionBy(group).orderBy(hashed, id_col)
+    return thinned.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_group).select(*rows.columns)
+
+
 def running_total(rows: DataFrame, group: str, position: str, cells: str, value: str, tie: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the group that come earlier.
 

@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrx.llm.tables import read, staged
+from fieldrx.llm.tables import read, sample_by_hash, staged
 
 SAMPLE_PER_LABEL = 6000
 LEXICON_SIZE = 4000
@@ -141,19 +141,16 @@ class ToxicityModel:
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL):
-        from pyspark.sql import Window
-
-        order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-        chosen = (
+        usable = staged(
             labels.where("doc_id is not null and toxic in (0, 1)")
-            .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-            .dropDuplicates(["doc_id"])
-            .withColumn("_n", F.row_number().over(order))
-            .where(F.col("_n") <= per_label)
+            .groupBy("doc_id")
+            .agg(F.max(F.col("toxic").cast("int")).alias("toxic")),
+            "toxicity-labels",
         )
+        chosen = sample_by_hash(usable, "toxic", per_label)
         part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(10))
         sample = staged(
-            docs.select("doc_id", "text").join(F.broadcast(chosen.drop("_n")), "doc_id").withColumn("part", part), "toxicity-sample"
+            docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("part", part), "toxicity-sample"
         )
         self.spark = docs.sparkSession
         self.trees = self.calibration = None
