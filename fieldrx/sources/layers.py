@@ -15,8 +15,9 @@ removes its older ones. Versions of other runs may still have readers and are
 never removed here; ``superseded`` lists them for the storage's retention job.
 
 Appends that must survive replays (streaming micro-batches, run histories) go
-to ``<root>/<layer>/<table>/batch_id=<n>`` with overwrite semantics, so writing
-the same batch twice leaves one copy.
+to ``<root>/<layer>/<table>/batch_id=<n>/attempt=<n>-<random>``. Readers take the
+last complete attempt of each batch, so a batch written twice counts once and
+no file of an earlier run is touched.
 """
 
 from __future__ import annotations
@@ -102,15 +103,33 @@ class Layers:
 
     # -- replay-safe appends ----------------------------------------------------
     def append(self, df: DataFrame, layer: str, name: str, batch_id: int) -> None:
-        """Write one batch of rows; writing the same batch id again replaces it."""
-        df.write.mode("overwrite").parquet(f"{self.table_dir(layer, name)}/batch_id={int(batch_id)}")
+        """Write one batch of rows; writing the same batch id again supersedes it."""
+        batch = f"{self.table_dir(layer, name)}/batch_id={int(batch_id)}"
+        number = len(self._folders(batch, "attempt=")) + 1
+        df.write.parquet(f"{batch}/attempt={number:04d}-{uuid.uuid4().hex[:12]}")
+
+    def _folders(self, parent: str, prefix: str) -> list[str]:
+        """Folders under ``parent`` whose name starts with ``prefix``, in order of name."""
+        fs, jpath = self._fs(parent)
+        if not fs.exists(jpath):
+            return []
+        names = sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+        return [f"{parent}/{n}" for n in names if n.startswith(prefix)]
 
-    def has_batch(self, layer: str, name: str, batch_id: int) -> bool:
-        return self._exists(f"{self.table_dir(layer, name)}/batch_id={int(batch_id)}/_SUCCESS")
+    def batches(self, layer: str, name: str) -> list[str]:
+        """Folder of the last complete attempt of each appended batch."""
+        attempts = [
+            [a for a in self._folders(batch, "attempt=") if self._exists(f"{a}/_SUCCESS")]
+            for batch in self._folders(self.table_dir(layer, name), "batch_id=")
+        ]
+        return [complete[-1] for complete in attempts if complete]
 
     def read_appended(self, layer: str, name: str, schema=None) -> DataFrame:
         """Scan every appended batch of a table; ``batch_id`` is a column."""
+        folders = self.batches(layer, name)
+        if not folders:
+            raise FileNotFoundError(f"no complete batch of {layer}.{name} under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.option("basePath", self.table_dir(layer, name)).parquet(self.table_dir(layer, name))
+        return reader.option("basePath", self.table_dir(layer, name)).parquet(*folders).drop("attempt")

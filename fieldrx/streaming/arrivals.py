@@ -1,0 +1,39 @@
+"""Drop repeated rows of a stream without keeping every id in memory.
+
+Copies of a row carry the same business date. So a micro-batch is checked
+against the ids written earlier for the dates it spans, which Parquet finds by
+its statistics: the cost follows the batch, not the length of the stream.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldrx.sources.layers import Layers
+
+SEEN = ("state", "seen_ids")
+
+
+def new_arrivals(lake: Layers, batch: DataFrame, batch_id: int, key: str, day: str) -> DataFrame:
+    """Rows of the batch whose ``key`` no earlier batch brought, each key once.
+
+    A NULL key counts as one value. Rows without a date are compared with
+    earlier rows without one. Call ``remember`` with the result once it is
+    written, so that a batch replayed after a failure finds its rows new again.
+    """
+    once = batch.dropDuplicates([key])
+    if not lake.batches(*SEEN):
+        return once
+    first, last = batch.agg(F.min(day), F.max(day)).first()
+    same_days = F.col("seen_day").isNull()
+    if first is not None:
+        same_days = same_days | F.col("seen_day").between(F.lit(first), F.lit(last))
+    seen = lake.read_appended(*SEEN).where((F.col("batch_id") < batch_id) & same_days)
+    return once.join(seen, once[key].eqNullSafe(seen["seen_id"]), "left_anti")
+
+
+def remember(lake: Layers, rows: DataFrame, batch_id: int, key: str, day: str) -> None:
+    """Add the ids of a written batch, sorted by date so that later batches read only their own dates."""
+    ids = rows.select(F.col(key).alias("seen_id"), F.col(day).alias("seen_day"))
+    lake.append(ids.repartitionByRange("seen_day", "seen_id").sortWithinPartitions("seen_day"), *SEEN, batch_id)

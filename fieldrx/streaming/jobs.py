@@ -17,8 +17,8 @@ from fieldrx.sources.layers import Layers
 from fieldrx.sources.raw import RawTables, table_path
 from fieldrx.sources.schemas import FIELD_NOTES, PRESCRIBERS, PRESCRIPTIONS
 from fieldrx.streaming.master import MasterRefresh
-from fieldrx.streaming.note_index import NoteIndexer, usable_arrivals
-from fieldrx.streaming.prescriptions import PrescriptionCurator, QualityMonitor, distinct_arrivals, quality_counts
+from fieldrx.streaming.note_index import NoteIndexer
+from fieldrx.streaming.prescriptions import PrescriptionCurator, QualityMonitor, quality_counts
 from fieldrx.streaming.source import read_stream, run_batches
 
 
@@ -50,7 +50,7 @@ def curate_prescriptions_run(spark: SparkSession, data_dir: str, folder: str, da
                              max_files: int | None = None) -> PrescriptionCurator:
     raw = RawTables(spark, data_dir)
     job = PrescriptionCurator(Layers(spark, folder), raw.prescribers, daily_volume=daily_volume)
-    stream = distinct_arrivals(read_stream(spark, table_path(data_dir, "prescriptions"), PRESCRIPTIONS, max_files))
+    stream = read_stream(spark, table_path(data_dir, "prescriptions"), PRESCRIPTIONS, max_files)
     _finish(run_batches(stream, job.handle, f"{folder}/checkpoint"))
     return job
 
@@ -82,7 +82,7 @@ def monitor_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def note_index_run(spark: SparkSession, data_dir: str, folder: str, max_files: int | None = None) -> NoteIndexer:
     raw = RawTables(spark, data_dir)
     job = NoteIndexer(Layers(spark, folder), governance.name_lexicon(raw.prescribers))
-    stream = usable_arrivals(read_stream(spark, table_path(data_dir, "field_notes"), FIELD_NOTES, max_files))
+    stream = read_stream(spark, table_path(data_dir, "field_notes"), FIELD_NOTES, max_files)
     _finish(run_batches(stream, job.handle, f"{folder}/checkpoint"))
     return job
 

@@ -17,11 +17,7 @@ from pyspark.sql import functions as F
 from fieldrx.functions.text import has_text, tokens
 from fieldrx.operators import governance
 from fieldrx.sources.layers import Layers
-
-
-def usable_arrivals(stream: DataFrame) -> DataFrame:
-    """Usable notes, each note id once across the stream (state in the checkpoint)."""
-    return stream.where(has_text("note_text")).dropDuplicates(["note_id"])
+from fieldrx.streaming.arrivals import new_arrivals, remember
 
 
 class NoteIndexer:
@@ -38,7 +34,9 @@ class NoteIndexer:
         return self.lake.spark.read.parquet(self.lake.version_dir(*table, earlier[-1])) if earlier else None
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        red = governance.redact_text(batch.select("note_id", "note_text"), self.lexicon)
+        usable = batch.where(has_text("note_text"))
+        fresh = new_arrivals(self.lake, usable, batch_id, "note_id", "note_date")
+        red = governance.redact_text(fresh.select("note_id", "note_text"), self.lexicon)
         toks = red.select("note_id", tokens("redacted_text").alias("_t")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             occ = toks.where(F.size("_t") > 0).select("note_id", F.size("_t").alias("doc_len"), F.explode("_t").alias("term"))
@@ -55,6 +53,7 @@ class NoteIndexer:
                 F.sum("n_docs").alias("n_docs"), F.sum("total_len").alias("total_len"))
             self.lake.publish(stats.select(F.col("n_docs").cast("bigint"), F.col("total_len").cast("bigint")),
                               *self.STATS, version=batch_id)
+            remember(self.lake, fresh, batch_id, "note_id", "note_date")
         finally:
             toks.unpersist()
 

@@ -3,7 +3,7 @@
 Raw rows land as Parquet files; a job reads them as a file stream with the
 declared schema, oldest files first. Every job writes through ``foreachBatch``
 into versioned or per-batch tables (see ``fieldrx.sources.layers``), keyed by
-the micro-batch id, so a batch replayed after a failure overwrites its own
+the micro-batch id, so a batch replayed after a failure supersedes its own
 output instead of adding to it. Offsets and operator state live in the
 query's checkpoint folder, which is how a stopped job resumes.
 """

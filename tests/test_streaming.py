@@ -16,7 +16,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from fieldrx.plans import curation, notes, quality
+from fieldrx.sources.layers import Layers
 from fieldrx.streaming import jobs
+from fieldrx.streaming.arrivals import new_arrivals, remember
 from fieldrx.streaming.master import MASTER_COLUMNS
 from tests.compare import spark_rows
 
@@ -99,3 +101,22 @@ def test_incremental_index_equals_rebuild(spark, sf001, landing):
     full = notes.build_note_index(spark, sf001)
     cols = full.columns
     assert spark_rows(job.postings(), cols) == spark_rows(full, cols)
+
+
+def test_repeats_are_dropped_across_batches_and_replays(spark):
+    lake = Layers(spark, tempfile.mkdtemp(prefix="fieldrx-run-"))
+
+    def take(rows: list, batch_id: int) -> list:
+        batch = spark.createDataFrame(rows, "id string, day string").selectExpr("id", "cast(day as date) as day")
+        fresh = new_arrivals(lake, batch, batch_id, "id", "day")
+        ids = sorted(r["id"] or "" for r in fresh.collect())
+        remember(lake, fresh, batch_id, "id", "day")
+        return ids
+
+    first = [("a", "2026-01-01"), ("a", "2026-01-01"), ("b", None), (None, "2026-01-02")]
+    assert take(first, 0) == ["", "a", "b"]
+    assert take(first, 0) == ["", "a", "b"]
+    assert take([("c", "2026-01-05"), *first], 1) == ["c"]
+    assert take([("b", None)], 2) == []
+    seen = lake.read_appended("state", "seen_ids")
+    assert seen.count() == 4 and len(lake.batches("state", "seen_ids")) == 3
