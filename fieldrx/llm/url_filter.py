@@ -3,7 +3,8 @@
 Rules decide the urls they fit. For the rest, the paths of each host form a
 tree: frequent segments stay as they are, variable ones become a wildcard.
 Templates whose labelled urls are statistically alike are merged, and a
-template is rejected when enough of its labelled urls are known to be bad.
+template is rejected when most of its urls are labelled and nearly all of those
+are known to be bad.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ DEPTH = 4
 MIN_SHARE = 0.02
 MIN_PAGES = 5
 PRIOR_WEIGHT = 5.0
+PRIOR_PURITY = 0.5
 MIN_PURITY = 0.8
+MIN_LABELLED = 10
+MIN_LABELLED_SHARE = 0.8
 ALIKE_Z = 2.0
 
 
@@ -87,9 +91,10 @@ def rejected_templates(templated: DataFrame) -> DataFrame:
 
     Labelled templates of a host whose share of bad urls is within
     ``ALIKE_Z`` standard errors of the host's are merged: they are judged by
-    their common counts. The share is smoothed towards that of all labelled
-    urls, so a template without labelled urls of its own is never rejected on
-    a neighbour's account.
+    their common counts, smoothed towards ``PRIOR_PURITY``. Rules may label
+    only the bad urls of a host, so labels say little about the urls beside
+    them: a template is rejected only with ``MIN_LABELLED`` labelled urls of its
+    own that make up ``MIN_LABELLED_SHARE`` of its pages.
     """
     counts = staged(
         templated.groupBy("host", "template").agg(
@@ -97,7 +102,6 @@ def rejected_templates(templated: DataFrame) -> DataFrame:
         ),
         "url-templates",
     )
-    overall = counts.agg(F.sum("n_bad") / F.greatest(F.sum("n"), F.lit(1))).first()[0] or 0.0
     hosts = counts.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("n_bad").alias("host_bad"))
     share = F.try_divide("host_bad", "host_n")
     alike = (F.col("n") > 0) & (
@@ -105,8 +109,9 @@ def rejected_templates(templated: DataFrame) -> DataFrame:
     )
     judged = counts.join(hosts, "host").withColumn("branch", F.when(F.coalesce(alike, F.lit(False)), "").otherwise(F.col("template")))
     merged = judged.groupBy("host", "branch").agg(F.sum("n").alias("all_n"), F.sum("n_bad").alias("all_bad"))
-    purity = (F.col("all_bad") + PRIOR_WEIGHT * overall) / (F.col("all_n") + PRIOR_WEIGHT)
-    return judged.join(merged, ["host", "branch"]).select("template", "n_pages", (purity >= MIN_PURITY).alias("rejected"))
+    purity = (F.col("all_bad") + PRIOR_WEIGHT * PRIOR_PURITY) / (F.col("all_n") + PRIOR_WEIGHT)
+    known = (F.col("n") >= MIN_LABELLED) & (F.col("n") >= MIN_LABELLED_SHARE * F.col("n_pages"))
+    return judged.join(merged, ["host", "branch"]).select("template", "n_pages", (known & (purity >= MIN_PURITY)).alias("rejected"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:

@@ -227,6 +227,15 @@ def test_url_rules_and_templates(spark):
     assert {r["template"] for r in url_filter.rejected_templates(known).where("rejected").collect()} == {"h/bad"}
 
 
+def test_urls_without_a_rule_are_not_blocked_for_their_neighbours(spark):
+    # Made-up urls for the test: nearly all that a rule fits are blocked, and two hosts mix them with others.
+    blocked = [f"http://hot.net/es/{i}" for i in range(60)] + [f"http://{host}.net/{lang}/1" for host in "ab" for lang in ("es", "fr", "es", "fr")]
+    clean = [None, "no scheme", "http://c.org/en/1", "http://a.net/en/1", "http://a.net/de/1", "http://b.net/en/1"]
+    pages = spark.createDataFrame(list(enumerate(blocked + clean)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, url_filter.RULES).collect()}
+    assert [got[i] for i in range(len(got))] == ["block"] * len(blocked) + ["allow"] * len(clean)
+
+
 def test_sample_takes_the_smallest_hashes_of_each_group(spark):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 30, "rare").otherwise("hot").alias("kind"))
     hashes = {r["doc_id"]: (r["kind"], r["h"]) for r in rows.withColumn("h", F.xxhash64("doc_id")).collect()}
