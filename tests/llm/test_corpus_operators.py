@@ -261,3 +261,30 @@ def test_license_statements(spark, empty):
     assert [",".join(got[i]["labels"]) for i in range(len(texts))] == list(texts.values())
     assert (got[3]["n_base"], got[3]["first_word"], got[0]["last_word"], got[5]["n_words"]) == (1, 0, 2, 0)
     assert license_scan.scan_licenses(empty).count() == 0
+
+
+def test_license_abbreviations_and_tags(spark):
+    texts = {
+        "SPDX-License-Identifier: AGPL-3.0": "agpl", "Licensed under the MPL 2.0": "mpl", "released under EPL-2.0": "epl",
+        "Text under the EUPL": "eupl", "GFDL 1.3": "gfdl", "Data: ODbL": "odbl", "SPDX-License-Identifier: ISC": "isc",
+        "// SPDX-License-Identifier: Zlib": "zlib", "SPDX-License-Identifier: (Apache-2.0 OR MIT) AND BSD-3-Clause": "apache,bsd,mit",
+        "SPDX-License-Identifier: MIT\n// ISC": "mit", "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "cc-by,cc-by-nc-sa",
+        "We watched the EPL, for example.": "",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: ",".join(r["labels"]) for r in license_scan.scan_licenses(rows).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_license_names_may_be_wrapped(spark):
+    texts = {
+        "under the terms of the GNU Lesser General Public\nLicense as published by": "gpl,lgpl",
+        " * the GNU Lesser General Public */\r\n/* License": "gpl,lgpl", "# the  Mozilla\n#\n#   Public License": "mpl",
+        "dnl the Eclipse Public\ndnl License": "epl", "GNU Lesser General Public Licence": "lgpl",
+        "GNU Lesser General Public Licence or GNU General Public Licence": "gpl,lgpl", "in the public\n-- domain": "public-domain",
+    }
+    # The same statement at every distance from the start, between other words.
+    texts |= {"ab " * 70 + "c" * i + " licensed under CC BY-NC-SA 4.0 and the Artistic\nLicense" + " ab" * 90: "artistic,cc-by,cc-by-nc-sa" for i in range(125)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: ",".join(r["labels"]) for r in license_scan.scan_licenses(rows).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
