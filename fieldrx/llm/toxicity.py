@@ -113,7 +113,7 @@ def describe(text: str, flags: WordFlags) -> list[float]:
             near = float(np.mean(gap <= 4))
     capitals = sum(map(str.isupper, words)) / n
     marks = (text.count("!") + text.count("?")) / n
-    distinct = len({words[i] for i in hits[:1000]})
+    distinct = len({words[i] for i in hits})
     return [len(hits) / n, float(len(hits)), float(distinct), densest, near, capitals, marks,
             float(np.count_nonzero(flag & DISGUISED)) / n, float(np.log1p(n))]
 

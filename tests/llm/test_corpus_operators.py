@@ -213,6 +213,12 @@ def test_toxic_texts_are_found(spark, docs, empty):
     assert {r["score"] for r in unlearned.score(docs).collect()} == {0.0}
 
 
+def test_distinct_toxic_words_are_counted_over_the_whole_text():
+    # Made-up insults for the test.
+    flags = toxicity.WordFlags(["zorba", "zorbe", "zorbi"])
+    assert toxicity.describe("zorba " * 1500 + "zorbe zorbi", flags)[1:3] == [1502.0, 3.0]
+
+
 def test_url_rules_and_templates(spark):
     # Made-up urls for the test.
     urls = ["https://EXAMPLE.com/en/1", "http://www.example.com/en/2?x", "http://a.net/es/3", "ftp://net/fr/", "http://x.com#y", None, "no scheme", "http://a.org/en/5"]
