@@ -19,9 +19,11 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ N_STATES = 9
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 BLOCK = 64
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 SHORT = 200
 NO_RANK = 1 << 40
 
@@ -187,7 +189,7 @@ class ByteBpe:
         starts = slice_starts(classes)
         firsts = np.searchsorted(starts, breaks)
         bounds = [*starts.tolist(), len(joined)]
-        slices = [joined[a:b] for a, b in zip(bounds, bounds[1:])]
+        slices = [joined[a:b] for a, b in pairwise(bounds)]
         find = self.slices.__getitem__
         return [
             np.frombuffer(b"".join(map(find, slices[a + 1 : b])), "<u4")
@@ -204,7 +206,7 @@ class ByteBpe:
         if not len(ids):
             return b""
         lengths = self.lengths[ids]
-        shift = np.repeat(self.places[ids] - (offsets - offsets[0]), lengths)
+        shift = np.repeat(self.places[ids] - (offsets - offsets[0]).astype(np.int64), lengths)
         return self.letters[shift + np.arange(len(shift))].tobytes()
 
 
@@ -224,26 +226,31 @@ def _shared(spark: SparkSession, rank_file: str):
         return spark.sparkContext.broadcast(file.read())
 
 
+def _pieces(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive rows that hold about ``CHUNK_CHARS`` together."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_CHARS)) + 1
+    return pairwise([0, *cuts.tolist(), len(sizes)])
+
+
 def encode(text: Column, rank_file: str, spark: SparkSession) -> Column:
-    """Struct of ``ids`` (little-endian 32-bit) and ``offsets`` (64-bit, the byte at which each token begins).
+    """Struct of ``ids`` and ``offsets``, the byte at which each token begins, both as little-endian 32-bit integers.
 
-    A null or empty text has no tokens. Texts are taken whole; memory is bounded
-    by a few million characters or the longest text.
+    A null or empty text has no tokens. Texts are taken whole; a task holds the
+    tokens of a million characters or of the longest text.
     """
     shared = _shared(spark, rank_file)
 
-    @F.pandas_udf("ids binary, offsets binary")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids binary, offsets binary")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _vocabulary(shared.value)
         for batch in batches:
-            texts = ["" if text is None else text for text in batch]
-            chunk = np.cumsum([len(text) for text in texts]) // CHUNK_CHARS
-            rows = []
-            for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(chunk)) + 1):
-                if len(group):
-                    found = bpe.encode(texts[group[0] : group[-1] + 1])
-                    rows += [(ids.tobytes(), bpe.offsets(ids).tobytes()) for ids in found]
-            yield pd.DataFrame(rows, columns=["ids", "offsets"])
+            sizes = pc.fill_null(pc.binary_length(batch), 0).to_numpy(zero_copy_only=False)
+            for first, last in _pieces(sizes):
+                if first < last:
+                    found = bpe.encode([text or "" for text in batch[first:last].to_pylist()])
+                    ids = pa.array([i.tobytes() for i in found], pa.binary())
+                    offsets = pa.array([bpe.offsets(i).astype("<u4").tobytes() for i in found], pa.binary())
+                    yield pa.StructArray.from_arrays([ids, offsets], ["ids", "offsets"])
 
     return run(text)
 
@@ -252,14 +259,17 @@ def decode(ids: Column, offsets: Column, rank_file: str, spark: SparkSession) ->
     """The bytes of encoded tokens, or of any run of consecutive ones with their offsets; null ids give null."""
     shared = _shared(spark, rank_file)
 
-    @F.pandas_udf("binary")
-    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         bpe = _vocabulary(shared.value)
         for all_ids, all_offsets in batches:
-            yield pd.Series([
-                None if i is None else bpe.decode(np.frombuffer(i, "<u4"), np.frombuffer(o, "<i8"))
-                for i, o in zip(all_ids, all_offsets, strict=True)
-            ], dtype=object)
+            sizes = pc.fill_null(pc.binary_length(all_ids), 0).to_numpy(zero_copy_only=False)
+            for first, last in _pieces(sizes):
+                if first < last:
+                    rows = zip(all_ids[first:last].to_pylist(), all_offsets[first:last].to_pylist(), strict=True)
+                    yield pa.array(
+                        [None if i is None else bpe.decode(np.frombuffer(i, "<u4"), np.frombuffer(o, "<u4")) for i, o in rows], pa.binary()
+                    )
 
     return run(ids, offsets)
 
