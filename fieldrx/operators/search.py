@@ -8,9 +8,12 @@ Parquet. Ranking follows BM25 (Robertson and Zaragoza, 2009) with
     score    = sum over distinct query terms t in the note of
                idf(t) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * doc_len / avgdl))
 
-A query joins only the postings of its own terms; the per-query top-k is a
-``row_number`` filter, which Spark plans as a partial group limit before the
-shuffle, so a query matching most notes never sends all of them to one task.
+Notes are dealt into blocks that agree in doc type, region and territory. A
+small table holds the best weight of each term in each block, so a query first
+learns which blocks can hold one of its ten best notes; only their postings are
+read and scored. The per-query top-k is a ``row_number`` filter, which Spark
+plans as a partial group limit before the shuffle, so a query matching most
+notes never sends all of them to one task.
 """
 
 from __future__ import annotations
@@ -25,6 +28,9 @@ from fieldrx.functions.labels import canonical, COMPETITOR_NAMES, CITY_NAMES, PR
 from fieldrx.functions.text import WS, sentences, strip_ws, tokens
 
 K1, B = 1.2, 0.75
+BLOCK_NOTES = 256
+# Scores are ranked by 6 decimals, so a block may fall short of the floor by that much and still matter.
+ROUNDING = 2e-6
 
 
 def build_note_index(corpus: DataFrame, id_col: str = "note_id", text_col: str = "redacted_text") -> DataFrame:
@@ -47,15 +53,88 @@ def query_terms(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", F.explode(F.array_distinct(tokens("query_text"))).alias("term"))
 
 
-def score_notes(index: DataFrame, stats: DataFrame, terms: DataFrame) -> DataFrame:
-    """BM25 score of every (query, note) pair sharing at least one term."""
-    n = stats.select("n_docs").scalar()
-    avgdl = stats.select("avgdl").scalar()
-    hits = terms.join(index, "term")
-    tf, dl, dfc = F.col("tf").cast("double"), F.col("doc_len").cast("double"), F.col("df").cast("double")
-    idf = F.log(F.lit(1.0) + (n - dfc + 0.5) / (dfc + 0.5))
-    part = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * dl / avgdl))
-    return hits.groupBy("query_id", "note_id").agg(F.sum(part).alias("score"))
+def _idf(n_docs: Column) -> Column:
+    df = F.col("df").cast("double")
+    return F.log(F.lit(1.0) + (n_docs - df + 0.5) / (df + 0.5))
+
+
+def block_postings(index: DataFrame, stats: DataFrame, notes: DataFrame, block_notes: int = BLOCK_NOTES) -> DataFrame:
+    """Postings with their note's attributes, its ``block`` and ``weight``, the BM25 part that no query changes.
+
+    ``notes`` has ``note_id, doc_type, region, hcp_id`` and may have
+    ``note_date``, ``note_territory`` and ``in_master``. Notes of a block agree
+    in all attributes but prescriber and date, so most filters take or leave a
+    whole block. Blocks hold about ``block_notes`` notes, fewer where few agree.
+    """
+    optional = {"note_date": "date", "note_territory": "string", "in_master": "boolean"}
+    notes = notes.withColumns({c: F.lit(None).cast(t) for c, t in optional.items() if c not in notes.columns})
+    notes = notes.select("note_id", "hcp_id", "note_date", F.lower(strip_ws("doc_type")).alias("doc_type"), "region",
+                         "note_territory", "in_master")
+    shared = F.struct("doc_type", "region", "note_territory", "in_master")
+    per_group = notes.agg(F.count(F.lit(1)) / F.greatest(F.count_distinct(shared), F.lit(1)))
+    slices = F.greatest(F.ceil(per_group.scalar() / block_notes), F.lit(1)).cast("bigint")
+    blocks = notes.withColumn("block", F.to_json(F.struct("doc_type", "region", "note_territory", "in_master",
+                                                          F.pmod(F.xxhash64("note_id"), slices).alias("slice"))))
+    tf, dl = F.col("tf").cast("double"), F.col("doc_len").cast("double")
+    weight = tf * (K1 + 1) / (tf + K1 * (1 - B + B * dl / stats.select("avgdl").scalar()))
+    return index.join(blocks, "note_id").select("term", "block", "df", weight.alias("weight"), *notes.columns)
+
+
+def block_limits(postings: DataFrame) -> DataFrame:
+    """The highest weight of each term in each block, with the block's attributes and the dates it spans."""
+    return postings.groupBy("term", "df", "block", "doc_type", "region", "note_territory", "in_master").agg(
+        F.max("weight").alias("best"), F.min("note_date").alias("first_date"), F.max("note_date").alias("last_date"))
+
+
+def _filters(queries: DataFrame) -> DataFrame:
+    """Each query's filters; NULL means no filter. ``noted_from`` and ``noted_to`` (inclusive) are optional columns."""
+    dates = [F.col(c) if c in queries.columns else F.lit(None).cast("date").alias(c) for c in ("noted_from", "noted_to")]
+    return queries.select(
+        "query_id", F.lower(strip_ws("doc_type")).alias("_doc_type"), F.col("region").isNotNull().alias("_by_region"),
+        canonical("region", "region").alias("_region"), F.col("hcp_id").alias("_hcp"), *dates)
+
+
+def promising_blocks(limits: DataFrame, stats: DataFrame, terms: DataFrame, queries: DataFrame, k: int,
+                     covered: DataFrame | None = None) -> DataFrame:
+    """``query_id, block`` of every block that can hold one of the query's ``k`` best notes.
+
+    The best posting of a term belongs to a note that scores at least as much.
+    Where a block's notes all pass the filters, that note counts, and ``k``
+    such blocks set a floor. A block whose terms add up to less is left out.
+    ``covered`` limits a query to territories: ``query_id, territory``, where a
+    NULL territory stands for every prescriber of the trusted master.
+    """
+    found = terms.join(limits, "term").join(_filters(queries), "query_id").where(
+        (F.col("_doc_type").isNull() | (F.col("_doc_type") == F.col("doc_type")))
+        & (~F.col("_by_region") | (F.col("_region") == F.col("region")))
+        & (F.col("noted_from").isNull() | (F.col("last_date") >= F.col("noted_from")))
+        & (F.col("noted_to").isNull() | (F.col("first_date") <= F.col("noted_to"))))
+    if covered is not None:
+        some = covered.where("territory is not null").select("query_id", F.col("territory").alias("note_territory")).distinct()
+        every = covered.where("territory is null").select("query_id").distinct()
+        found = found.where("in_master").join(some.withColumn("_some", F.lit(True)), ["query_id", "note_territory"], "left").join(
+            every.withColumn("_every", F.lit(True)), "query_id", "left").where("_some or _every")
+    all_pass = F.col("_hcp").isNull() & (F.col("noted_from").isNull() | (F.col("first_date") >= F.col("noted_from"))) & (
+        F.col("noted_to").isNull() | (F.col("last_date") <= F.col("noted_to")))
+    part = _idf(stats.select("n_docs").scalar()) * F.col("best")
+    blocks = found.groupBy("query_id", "block").agg(
+        F.sum(part).alias("most"), F.max(F.when(all_pass, part)).alias("sure"))
+    w = Window.partitionBy("query_id").orderBy(F.desc("sure"))
+    floor = blocks.where("sure is not null").withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).groupBy(
+        "query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("sure")).alias("floor"))
+    return blocks.join(floor, "query_id", "left").where(
+        F.col("floor").isNull() | (F.col("most") >= F.col("floor") - ROUNDING)).select("query_id", "block")
+
+
+def score_blocks(postings: DataFrame, stats: DataFrame, terms: DataFrame, queries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """BM25 score of every note of the given blocks that has a query term and passes the query's filters."""
+    idf = _idf(stats.select("n_docs").scalar())
+    hits = terms.join(blocks, "query_id").join(postings, ["term", "block"]).join(
+        _filters(queries).select("query_id", "_hcp", "noted_from", "noted_to"), "query_id").where(
+        (F.col("_hcp").isNull() | (F.col("_hcp") == F.col("hcp_id")))
+        & (F.col("noted_from").isNull() | (F.col("note_date") >= F.col("noted_from")))
+        & (F.col("noted_to").isNull() | (F.col("note_date") <= F.col("noted_to"))))
+    return hits.groupBy("query_id", "note_id").agg(F.sum(idf * F.col("weight")).alias("score"))
 
 
 def top_k(scored: DataFrame, k: int = 10) -> DataFrame:
@@ -65,33 +144,18 @@ def top_k(scored: DataFrame, k: int = 10) -> DataFrame:
         F.col("hit_rank") <= k).select("query_id", F.col("hit_rank").cast("int"), "note_id", "score")
 
 
-def query_filter(notes: DataFrame, queries: DataFrame) -> Column:
-    """Condition for a (query, note) pair: each non-NULL query filter must hold."""
-    q_type, q_region, q_hcp = F.col("_q_doc_type"), F.col("_q_region"), F.col("_q_hcp")
-    return (
-        (q_type.isNull() | (F.lower(strip_ws(q_type)) == F.lower(strip_ws(F.col("_n_doc_type")))))
-        & (F.col("_q_region_raw").isNull() | (q_region == F.col("_n_region")))
-        & (q_hcp.isNull() | (q_hcp == F.col("_n_hcp")))
-    )
-
-
-def filtered_candidates(scored: DataFrame, notes: DataFrame, queries: DataFrame) -> DataFrame:
-    """Scored pairs that pass the query's own doc type, region and prescriber filters."""
-    q = queries.select(
-        "query_id", F.col("doc_type").alias("_q_doc_type"), F.col("region").alias("_q_region_raw"),
-        canonical("region", "region").alias("_q_region"), F.col("hcp_id").alias("_q_hcp"), "asked_by")
-    n = notes.select("note_id", F.col("doc_type").alias("_n_doc_type"), F.col("region").alias("_n_region"),
-                     F.col("hcp_id").alias("_n_hcp"))
-    # The request log grows with use, so no broadcast hint: adaptive execution
-    # broadcasts it only while its measured size is under the threshold.
-    j = scored.join(q, "query_id").join(n, "note_id")
-    return j.where(query_filter(n, q))
+def search_blocks(postings: DataFrame, limits: DataFrame, stats: DataFrame, queries: DataFrame, k: int = 10,
+                  covered: DataFrame | None = None) -> DataFrame:
+    """Top ``k`` notes for every query row from blocked postings; see ``promising_blocks`` for ``covered``."""
+    terms = query_terms(queries)
+    blocks = promising_blocks(limits, stats, terms, queries, k, covered)
+    return top_k(score_blocks(postings, stats, terms, queries, blocks), k)
 
 
 def search_notes(index: DataFrame, stats: DataFrame, notes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` notes for every query row. ``notes`` carries doc_type, canonical region and hcp_id."""
-    scored = score_notes(index, stats, query_terms(queries))
-    return top_k(filtered_candidates(scored, notes, queries).select("query_id", "note_id", "score"), k)
+    postings = block_postings(index, stats, notes)
+    return search_blocks(postings, block_limits(postings), stats, queries, k)
 
 
 def quote_passages(hits: DataFrame, corpus: DataFrame, queries: DataFrame) -> DataFrame:

@@ -129,17 +129,27 @@ class Context:
     def stats(self) -> DataFrame:
         return search.corpus_stats(self.redacted)
 
+    @cached_property
+    def blocked_postings(self) -> DataFrame:
+        return search.block_postings(self.index, self.stats, self.note_attributes())
+
+    @cached_property
+    def block_limits(self) -> DataFrame:
+        return search.block_limits(self.blocked_postings)
+
     def note_attributes(self) -> DataFrame:
-        """Per curated note: doc type, canonical region, prescriber and the prescriber's territory."""
+        """Per curated note: doc type, canonical region, date, prescriber, the prescriber's territory and whether
+        the trusted master has the prescriber."""
         g = self.golden.select(F.col("hcp_id").alias("_g"), F.col("territory_id").alias("note_territory"))
-        n = self.notes.select("note_id", "doc_type", "region", "hcp_id")
-        return n.join(g, spread_null_key(n.hcp_id, n.note_id) == g._g, "left").drop("_g")
+        n = self.notes.select("note_id", "doc_type", "region", "hcp_id", "note_date")
+        j = n.join(g, spread_null_key(n.hcp_id, n.note_id) == g._g, "left")
+        return j.withColumn("in_master", F.col("_g").isNotNull()).drop("_g")
 
     # -- publishing --------------------------------------------------------------
     def publish(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         return self.lake.publish(df, layer, name)
 
-    def stage(self, *names: str) -> "Context":
+    def stage(self, *names: str, layer: str = "work") -> "Context":
         """Write the named intermediate tables once and use the written copies from now on.
 
         For jobs that run several actions over the same intermediate result
@@ -149,6 +159,6 @@ class Context:
         for name in names:
             if name in self._staged:
                 continue
-            self.__dict__[name] = self.lake.publish(getattr(self, name), "work", name)
+            self.__dict__[name] = self.lake.publish(getattr(self, name), layer, name)
             self._staged.add(name)
         return self
