@@ -8,6 +8,8 @@ aggregates (``min`` over a struct) so hot keys are combined map-side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -235,8 +237,8 @@ def curate_notes(notes: DataFrame, golden: DataFrame) -> DataFrame:
     )
 
 
-def enrich_with_defaults(notes: DataFrame, master: DataFrame) -> DataFrame:
-    """Every note row with the prescriber's display name and specialty, or defaults.
+def enrich_with_defaults(notes: DataFrame, master: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every note row with the prescriber's display name and specialty, or defaults; ``keep`` names further columns to return.
 
     ``master`` must hold one row per ``hcp_id`` (see ``dedupe_prescribers``), so
     the left join keeps the input's row count.
@@ -248,4 +250,5 @@ def enrich_with_defaults(notes: DataFrame, master: DataFrame) -> DataFrame:
         "note_id", "hcp_id",
         F.when(named, strip_ws("_name")).otherwise(F.lit("the HCP")).alias("display_name"),
         F.when(named, F.lower("_spec")).otherwise(F.lit("general practice")).alias("specialty"),
+        *keep,
     )

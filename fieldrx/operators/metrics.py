@@ -9,6 +9,7 @@ over such aggregated, bounded results (territories, months, products).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,25 +66,29 @@ def prescriber_product_trend(clean: DataFrame, windows: TrendWindows = TrendWind
 PERIOD_MONTHS = {"month": 1, "quarter": 3}
 
 
-def volume_by_period(clean: DataFrame, grain: str = "month") -> DataFrame:
+def volume_by_period(clean: DataFrame, grain: str = "month", by: Sequence[str] = ()) -> DataFrame:
     """Prescriptions, units and copay per month or quarter; empty periods appear with zeros.
 
-    The calendar is generated from the first to the last period with data, and
+    With ``by``, columns of ``clean`` such as the product, each combination that
+    occurs has a row per period. NULL is a member of its own. The calendar is generated from the first to the last period with data, and
     the previous period is found with an equi-join on the period (no global window).
     """
     step = PERIOD_MONTHS[grain]
-    per = clean.groupBy(F.trunc(F.col("prescription_date"), grain).alias("period_start")).agg(
-        F.count(F.lit(1)).alias("rx_count"), F.sum("quantity").alias("units"), F.sum("copay_amount").alias("copay_total"))
-    calendar = per.agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {step} MONTH"))).alias("period_start"))
-    full = calendar.join(per, "period_start", "left").select(
-        "period_start", _z("rx_count").alias("rx_count"), _z("units").alias("units"),
+    # One text per member, so that members with NULLs meet in equi-joins too.
+    member = F.to_json(F.struct(*by)) if by else F.lit("")
+    per = clean.groupBy(F.trunc(F.col("prescription_date"), grain).alias("period_start"), *by).agg(
+        F.count(F.lit(1)).alias("rx_count"), F.sum("quantity").alias("units"), F.sum("copay_amount").alias("copay_total"),
+    ).withColumn("_member", member)
+    first, last = (per.agg(end("period_start")).scalar() for end in (F.min, F.max))
+    calendar = per.select(*by, "_member").distinct().select("*", F.explode(F.sequence(first, last, F.expr(f"INTERVAL {step} MONTH"))).alias("period_start"))
+    full = calendar.join(per.drop(*by), ["period_start", "_member"], "left").select(
+        *by, "_member", "period_start", _z("rx_count").alias("rx_count"), _z("units").alias("units"),
         F.coalesce(F.col("copay_total"), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)").alias("copay_total"))
-    prev = full.select(F.add_months("period_start", step).alias("period_start"), F.col("units").alias("_prev"))
-    j = full.join(prev, "period_start", "left")
+    prev = full.select(F.add_months("period_start", step).alias("period_start"), "_member", F.col("units").alias("_prev"))
+    j = full.join(prev, ["period_start", "_member"], "left")
     change = F.col("units") - F.col("_prev")
     return j.select(
-        "period_start", "rx_count", "units", "copay_total", change.alias("units_change"),
+        *by, "period_start", "rx_count", "units", "copay_total", change.alias("units_change"),
         F.when(F.col("_prev") != 0, F.lit(100.0) * change / F.col("_prev")).alias("units_pct_change"),
     )
 
