@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -102,11 +103,11 @@ class Layers:
         return self.spark.read.parquet(self.version_dir(layer, name))
 
     # -- replay-safe appends ----------------------------------------------------
-    def append(self, df: DataFrame, layer: str, name: str, batch_id: int) -> None:
+    def append(self, df: DataFrame, layer: str, name: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         """Write one batch of rows; writing the same batch id again supersedes it."""
         batch = f"{self.table_dir(layer, name)}/batch_id={int(batch_id)}"
         number = len(self._folders(batch, "attempt=")) + 1
-        df.write.parquet(f"{batch}/attempt={number:04d}-{uuid.uuid4().hex[:12]}")
+        df.write.partitionBy(*partition_by).parquet(f"{batch}/attempt={number:04d}-{uuid.uuid4().hex[:12]}")
 
     def _folders(self, parent: str, prefix: str) -> list[str]:
         """Folders under ``parent`` whose name starts with ``prefix``, in order of name."""
@@ -116,17 +117,18 @@ class Layers:
         names = sorted(status.getPath().getName() for status in fs.listStatus(jpath))
         return [f"{parent}/{n}" for n in names if n.startswith(prefix)]
 
-    def batches(self, layer: str, name: str) -> list[str]:
-        """Folder of the last complete attempt of each appended batch."""
+    def batches(self, layer: str, name: str, first: int = 0, last: int | None = None) -> list[str]:
+        """Folder of the last complete attempt of each appended batch, or of those numbered ``first`` to ``last``."""
         attempts = [
             [a for a in self._folders(batch, "attempt=") if self._exists(f"{a}/_SUCCESS")]
             for batch in self._folders(self.table_dir(layer, name), "batch_id=")
+            if first <= int(batch.rsplit("=", 1)[1]) and (last is None or int(batch.rsplit("=", 1)[1]) <= last)
         ]
         return [complete[-1] for complete in attempts if complete]
 
-    def read_appended(self, layer: str, name: str, schema=None) -> DataFrame:
-        """Scan every appended batch of a table; ``batch_id`` is a column."""
-        folders = self.batches(layer, name)
+    def read_appended(self, layer: str, name: str, schema=None, first: int = 0, last: int | None = None) -> DataFrame:
+        """Scan the appended batches of a table, all or from ``first`` to ``last``; ``batch_id`` is a column."""
+        folders = self.batches(layer, name, first, last)
         if not folders:
             raise FileNotFoundError(f"no complete batch of {layer}.{name} under {self.root}")
         reader = self.spark.read

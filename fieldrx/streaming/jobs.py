@@ -5,12 +5,15 @@ Each run streams the raw table found in ``data_dir`` through its job with an
 stops, then returns the maintained table. Offsets, state and written tables lie
 in one folder per job and data folder, so the next run takes only files that
 have arrived since. A file is known by its name: new rows come as new files.
+A prescription or note whose id has come before is dropped, whatever its date,
+by Spark's own deduplication with its state on disk. A missing id counts as one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldrx.functions.text import has_text
 from fieldrx.operators import governance
 from fieldrx.plans.context import lake_root
 from fieldrx.sources.layers import Layers
@@ -51,7 +54,7 @@ def curate_prescriptions_run(spark: SparkSession, data_dir: str, folder: str, da
     raw = RawTables(spark, data_dir)
     job = PrescriptionCurator(Layers(spark, folder), raw.prescribers, daily_volume=daily_volume)
     stream = read_stream(spark, table_path(data_dir, "prescriptions"), PRESCRIPTIONS, max_files)
-    _finish(run_batches(stream, job.handle, f"{folder}/checkpoint"))
+    _finish(run_batches(stream.dropDuplicates(["prescription_id"]), job.handle, f"{folder}/checkpoint"))
     return job
 
 
@@ -83,7 +86,8 @@ def note_index_run(spark: SparkSession, data_dir: str, folder: str, max_files: i
     raw = RawTables(spark, data_dir)
     job = NoteIndexer(Layers(spark, folder), governance.name_lexicon(raw.prescribers))
     stream = read_stream(spark, table_path(data_dir, "field_notes"), FIELD_NOTES, max_files)
-    _finish(run_batches(stream, job.handle, f"{folder}/checkpoint"))
+    once = stream.where(has_text("note_text")).dropDuplicates(["note_id"])
+    _finish(run_batches(once, job.handle, f"{folder}/checkpoint"))
     return job
 
 

@@ -1,6 +1,7 @@
 """Keep the note search index current as notes arrive, without rebuilding it.
 
-Each micro-batch redacts and tokenises only its new notes and appends their
+Each micro-batch brings notes with text that have not come before. It redacts
+and tokenises only these and appends their
 postings ``(term, note_id, tf, doc_len)``. Document frequencies and corpus
 statistics are small running tables: the batch's per-term note counts are
 added to the previous version and written as a new version. Reading the index
@@ -14,10 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldrx.functions.text import has_text, tokens
+from fieldrx.functions.text import tokens
 from fieldrx.operators import governance
 from fieldrx.sources.layers import Layers
-from fieldrx.streaming.arrivals import new_arrivals, remember
 
 
 class NoteIndexer:
@@ -34,9 +34,7 @@ class NoteIndexer:
         return self.lake.spark.read.parquet(self.lake.version_dir(*table, earlier[-1])) if earlier else None
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        usable = batch.where(has_text("note_text"))
-        fresh = new_arrivals(self.lake, usable, batch_id, "note_id", "note_date")
-        red = governance.redact_text(fresh.select("note_id", "note_text"), self.lexicon)
+        red = governance.redact_text(batch.select("note_id", "note_text"), self.lexicon)
         toks = red.select("note_id", tokens("redacted_text").alias("_t")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             occ = toks.where(F.size("_t") > 0).select("note_id", F.size("_t").alias("doc_len"), F.explode("_t").alias("term"))
@@ -53,7 +51,6 @@ class NoteIndexer:
                 F.sum("n_docs").alias("n_docs"), F.sum("total_len").alias("total_len"))
             self.lake.publish(stats.select(F.col("n_docs").cast("bigint"), F.col("total_len").cast("bigint")),
                               *self.STATS, version=batch_id)
-            remember(self.lake, fresh, batch_id, "note_id", "note_date")
         finally:
             toks.unpersist()
 

@@ -1,8 +1,7 @@
 """Incremental prescription jobs: curation, daily volume and a running quality monitor.
 
-Repeated prescription ids are dropped by comparing each micro-batch with the
-ids written for its dates, so no id is kept in memory. Clean rows and
-rejects are appended per micro-batch (replay-safe); the daily volume keeps no
+The stream that reaches the handler brings each prescription id once (see
+``fieldrx.streaming.jobs``). Clean rows and rejects are appended per micro-batch (replay-safe); the daily volume keeps no
 per-day state at all: each batch appends its partial sums per day and the
 result sums them, so late rows are simply counted, never dropped.
 """
@@ -18,7 +17,6 @@ from fieldrx.functions.text import is_blank, strip_ws
 from fieldrx.operators import curate
 from fieldrx.operators.layout import spread_null_key
 from fieldrx.sources.layers import Layers
-from fieldrx.streaming.arrivals import new_arrivals, remember
 
 LATE_AFTER_DAYS = 7
 
@@ -32,8 +30,7 @@ class PrescriptionCurator:
         self.daily_volume = daily_volume
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = new_arrivals(self.lake, batch, batch_id, "prescription_id", "prescription_date")
-        tagged = curate.tag_prescriptions(fresh, self.prescribers).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = curate.tag_prescriptions(batch, self.prescribers).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.lake.append(curate.clean_prescriptions(tagged), "stream", "clean_prescriptions", batch_id)
             self.lake.append(curate.quarantined_prescriptions(tagged), "stream", "quarantined_prescriptions", batch_id)
@@ -46,7 +43,6 @@ class PrescriptionCurator:
                     F.count_if(~late).alias("on_time_rx"), F.sum(F.when(~late, F.col("quantity"))).alias("on_time_units"),
                     F.count_if(late).alias("late_rx"), F.sum(F.when(late, F.col("quantity"))).alias("late_units"))
                 self.lake.append(part, "stream", "daily_volume_parts", batch_id)
-            remember(self.lake, tagged, batch_id, "prescription_id", "prescription_date")
         finally:
             tagged.unpersist()
 

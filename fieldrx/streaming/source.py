@@ -5,12 +5,14 @@ declared schema, oldest files first. Every job writes through ``foreachBatch``
 into versioned or per-batch tables (see ``fieldrx.sources.layers``), keyed by
 the micro-batch id, so a batch replayed after a failure supersedes its own
 output instead of adding to it. Offsets and operator state live in the
-query's checkpoint folder, which is how a stopped job resumes.
+query's checkpoint folder, which is how a stopped job resumes. State, such as
+the ids that have arrived, is kept on disk by Spark's RocksDB state store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -35,6 +37,27 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.parquet(stream_path(spark, path))
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB unless the session names another store.
+
+    A query takes a copy of the session's settings when it starts, so the
+    session itself is left as it was.
+    """
+    named = spark.conf.get(STATE_STORE, None)
+    if named is None:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if named is None:
+            spark.conf.unset(STATE_STORE)
+
+
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                 available_now: bool = True, processing_time: str | None = None, output_mode: str = "append"):
     """Run ``handler`` on every micro-batch; returns the started query.
@@ -47,4 +70,5 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_on_disk(stream.sparkSession):
+        return writer.start()

@@ -7,6 +7,7 @@ on the same folder, then compares with the batch job on the whole table.
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 import tempfile
@@ -14,12 +15,14 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fieldrx.plans import curation, notes, quality
 from fieldrx.sources.layers import Layers
-from fieldrx.streaming import jobs
-from fieldrx.streaming.arrivals import new_arrivals, remember
-from fieldrx.streaming.master import MASTER_COLUMNS
+from fieldrx.sources.raw import RawTables
+from fieldrx.sources.schemas import RAW_SCHEMAS
+from fieldrx.streaming import jobs, master
+from fieldrx.streaming.master import MASTER_COLUMNS, MasterRefresh
 from tests.compare import spark_rows
 
 PARTS = 4
@@ -58,7 +61,7 @@ def _two_runs(run, src, table, landing, folder, static_tables=()):
 def test_refresh_master_equals_golden(spark, sf001, landing):
     folder = tempfile.mkdtemp(prefix="fieldrx-run-")
     job = _two_runs(lambda d, f: jobs.refresh_master_run(spark, d, f, max_files=1), sf001, "prescribers", landing, folder)
-    assert len(job.lake.versions(*job.GOLDEN)) == PARTS
+    assert len(job.lake.batches(*job.GOLDEN)) == PARTS
     batch = curation.golden_prescribers(spark, sf001).select(*MASTER_COLUMNS)
     assert spark_rows(job.result(), MASTER_COLUMNS) == spark_rows(batch, MASTER_COLUMNS)
 
@@ -103,20 +106,52 @@ def test_incremental_index_equals_rebuild(spark, sf001, landing):
     assert spark_rows(job.postings(), cols) == spark_rows(full, cols)
 
 
-def test_repeats_are_dropped_across_batches_and_replays(spark):
-    lake = Layers(spark, tempfile.mkdtemp(prefix="fieldrx-run-"))
-
-    def take(rows: list, batch_id: int) -> list:
-        batch = spark.createDataFrame(rows, "id string, day string").selectExpr("id", "cast(day as date) as day")
-        fresh = new_arrivals(lake, batch, batch_id, "id", "day")
-        ids = sorted(r["id"] or "" for r in fresh.collect())
-        remember(lake, fresh, batch_id, "id", "day")
-        return ids
-
-    first = [("a", "2026-01-01"), ("a", "2026-01-01"), ("b", None), (None, "2026-01-02")]
-    assert take(first, 0) == ["", "a", "b"]
-    assert take(first, 0) == ["", "a", "b"]
-    assert take([("c", "2026-01-05"), *first], 1) == ["c"]
-    assert take([("b", None)], 2) == []
-    seen = lake.read_appended("state", "seen_ids")
-    assert seen.count() == 4 and len(lake.batches("state", "seen_ids")) == 3
+def _add_file(spark, folder: str, table: str, rows: list) -> None:
+    spark.createDataFrame(rows, RAW_SCHEMAS[table]).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+
+def test_a_repeated_id_is_dropped_after_a_restart_whatever_its_date(spark):
+    # Made-up rows: the second run brings known ids with another date, and new ones.
+    folder, run = tempfile.mkdtemp(prefix="fieldrx-landing-"), tempfile.mkdtemp(prefix="fieldrx-run-")
+    day, loaded = datetime.date(2026, 5, 4), datetime.datetime(2026, 5, 5)
+    other_day = datetime.date(2025, 1, 1)
+    _add_file(spark, folder, "prescribers", [("H1", "Ann Holm", None, "Cardiology", "DK", "T1", "A", day, loaded)])
+
+    def rx(name: str, date: datetime.date) -> tuple:
+        return (name, "H1", "Basalin", date, 5, None, loaded)
+
+    def note(name: str, date: datetime.date, text: str) -> tuple:
+        return (name, "Rep Call Note", "H1", "Nordics", date, text, loaded)
+
+    _add_file(spark, folder, "prescriptions", [rx("R1", day), rx("R1", day), rx("R2", day)])
+    _add_file(spark, folder, "field_notes", [note("N1", day, "pen"), note("N2", day, " ")])
+    jobs.curate_prescriptions_run(spark, folder, f"{run}/rx", daily_volume=True)
+    jobs.note_index_run(spark, folder, f"{run}/notes")
+    _add_file(spark, folder, "prescriptions", [rx("R1", other_day), rx("R3", other_day)])
+    _add_file(spark, folder, "field_notes", [note("N1", other_day, "device"), note("N2", other_day, "device")])
+    job = jobs.curate_prescriptions_run(spark, folder, f"{run}/rx", daily_volume=True)
+    assert sorted((r["prescription_id"], r["prescription_date"]) for r in job.clean().collect()) == [("R1", day), ("R2", day), ("R3", other_day)]
+    assert {r["prescription_date"]: r["on_time_rx"] + r["late_rx"] for r in job.daily().collect()} == {day: 2, other_day: 1}
+    index = jobs.note_index_run(spark, folder, f"{run}/notes")
+    assert {(r["term"], r["note_id"], r["df"]) for r in index.postings().collect()} == {("pen", "N1", 1), ("device", "N2", 1)}
+    state = [name for _, _, names in os.walk(f"{run}/rx/checkpoint/state") for name in names]
+    assert any(name.endswith((".zip", ".changelog")) for name in state), "ids are kept in the on-disk state store"
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_ids(spark, sf001, monkeypatch):
+    monkeypatch.setattr(master, "REWRITE_EVERY", 3)
+    raw = RawTables(spark, sf001)
+    job = MasterRefresh(Layers(spark, tempfile.mkdtemp(prefix="fieldrx-run-")), raw.targeting, raw.territories)
+    people = raw.prescribers
+    ids = [r["hcp_id"] for r in people.select("hcp_id").distinct().orderBy("hcp_id").limit(3).collect()]
+    job.handle(people.where(~F.col("hcp_id").isin(ids)), 0)
+    for batch_id, hcp_id in enumerate(ids, 1):
+        job.handle(people.where(F.col("hcp_id") == hcp_id), batch_id)
+        job.handle(people.where(F.col("hcp_id") == hcp_id), batch_id)
+        for table in (job.STATE, job.GOLDEN):
+            written = job.lake.read_appended(*table, first=batch_id, last=batch_id).select("bucket").distinct().count()
+            assert written == 1 if batch_id < 3 else written > 100
+    batch = curation.golden_prescribers(spark, sf001).select(*MASTER_COLUMNS)
+    assert spark_rows(job.result(), MASTER_COLUMNS) == spark_rows(batch, MASTER_COLUMNS)
+    job.handle(people.where("hcp_id = 'nobody'"), 4)
+    assert job.result().count() == batch.count()
