@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldrx.llm.tables import read, staged
+from fieldrx.llm.word_cache import WordCache
 
 CAPACITY = 2048
 END_ID = 0
@@ -31,56 +32,47 @@ CELL_PIECES = 4096
 ISLANDS = 2
 EPOCHS = 2
 CHILDREN = 6
-MAX_WORDS = 400_000
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+"
 SPLIT_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Token ids of each space-separated word, as little-endian 32-bit integers.
 
     The tokenizer drops white space and never joins words, so a text's ids are
-    its words' ids in a row. Words are encoded once and looked up afterwards;
-    the table starts afresh at ``MAX_WORDS``. Keys are UTF-8 with A-Z in lower
-    case, which the tokenizer does too.
+    its words' ids in a row. Words are encoded once and looked up afterwards.
+    Keys are UTF-8 with A-Z in lower case, which the tokenizer does too.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.split = regex.compile(SPLIT)
-        self.runs: dict[str, bytes] = {}
+        self.words = WordCache(self._word)
+        self.runs = WordCache(self._run)
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
         self.letters = {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-            self.runs.clear()
+    def _word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if text.isascii():
             parts = SPLIT_ASCII.findall(text)
         else:
             parts = self.split.findall(self.tokenizer.normalizer.normalize_str(text))
-        ids = b"".join([self.runs.get(part) or self._run(part) for part in parts])
-        self[word] = ids
-        return ids
+        return b"".join([self.runs[part] for part in parts])
 
     def _run(self, part: str) -> bytes:
         shown = "".join([self.letters[b] for b in part.encode()])
-        ids = np.array([token.id for token in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
-        self.runs[part] = ids
-        return ids
+        return np.array([token.id for token in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
 
     def encode(self, text: bytes) -> bytes:
         if any(special in text for special in self.specials):
             return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, text.lower().split()))
+        return b"".join(map(self.words.__getitem__, text.lower().split()))
 
 
 _encoders: dict[int, WordEncoder] = {}
