@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrx.llm.tables import read
+from fieldrx.llm.word_cache import WordCache
 
 SPACE = "▁"
-MAX_TERMINALS = 300_000
+MAX_NODES = 400_000
+SHARED_LETTERS = 100
 TOKEN_COST = 5.0
 PRE_TOKEN = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -44,46 +47,71 @@ def load_pieces(model_file: str) -> dict[str, float]:
     return {model.id_to_piece(i): score for i, score in zip(normal, scores, strict=True)}
 
 
-class PrefixTrie(dict):
-    """Token count per pre-token; a missing one is scored through the trie."""
+class PrefixTrie:
+    """Token counts of pre-tokens, found through a trie of scored prefixes.
 
-    def __init__(self, pieces: dict[str, float], max_terminals: int = MAX_TERMINALS):
-        super().__init__()
+    Counts are remembered within a given size. At ``max_nodes`` only the trie
+    starts afresh, and it holds the first ``SHARED_LETTERS`` letters of a
+    pre-token; later ones are scored from the last few prefixes, so a text
+    without any space takes no more memory than the longest piece needs.
+    """
+
+    def __init__(self, pieces: dict[str, float], max_nodes: int = MAX_NODES):
         self.pieces = pieces
         self.longest = max(map(len, pieces), default=1)
         self.byte_score = min(pieces.values(), default=0.0) - 1.0
-        self.max_terminals = max_terminals
+        self.max_nodes = max_nodes
+        self.counts = WordCache(self.score, 120_000_000)
+        self.counts[""] = 0
+        self._start_afresh()
+
+    def _start_afresh(self) -> None:
         self.root: tuple[dict, float, int] = ({}, 0.0, 0)
+        self.n_nodes = 0
 
-    def __missing__(self, pre_token: str) -> int:
-        if len(self) >= self.max_terminals:
-            self.clear()
-            self.root = ({}, 0.0, 0)
+    def score(self, pre_token: str) -> int:
+        if self.n_nodes >= self.max_nodes:
+            self._start_afresh()
         path = [self.root]
-        for end, letter in enumerate(pre_token, 1):
+        for end, letter in enumerate(pre_token[:SHARED_LETTERS], 1):
             children = path[-1][0]
             node = children.get(letter)
             if node is None:
                 node = children[letter] = ({}, *self._forward(pre_token, end, path))
+                self.n_nodes += 1
             path.append(node)
-        self[pre_token] = path[-1][2]
+        for end in range(SHARED_LETTERS + 1, len(pre_token) + 1):
+            path.append((None, *self._forward(pre_token, end, path)))
+            if len(path) > 100 * self.longest:
+                del path[: -self.longest]
         return path[-1][2]
 
     def _forward(self, text: str, end: int, path: list) -> tuple[float, int]:
-        """Best score of ``text[:end]`` and its tokens; equal scores prefer fewer tokens."""
+        """Best score of ``text[:end]`` and its tokens; equal scores prefer fewer tokens. ``path`` ends with ``text[:end - 1]``."""
         best, tokens = -math.inf, 0
         for start in range(max(0, end - self.longest), end):
             piece = self.pieces.get(text[start:end])
             if piece is not None:
-                score, count = path[start][1] + piece, path[start][2] + 1
+                before = path[start - end]
+                score, count = before[1] + piece, before[2] + 1
                 if score > best or (score == best and count < tokens):
                     best, tokens = score, count
         if tokens == 0:
             n_bytes = len(text[end - 1].encode("utf-8", "surrogatepass"))
-            return path[end - 1][1] + n_bytes * self.byte_score, path[end - 1][2] + n_bytes
+            return path[-1][1] + n_bytes * self.byte_score, path[-1][2] + n_bytes
         return best, tokens
 
 
+_tries: dict[int, PrefixTrie] = {}
+
+
+def _trie(pieces: dict[str, float], key: int) -> PrefixTrie:
+    """One trie per worker process and vocabulary, so that later tasks find the words of earlier ones."""
+    if key not in _tries:
+        _tries[key] = PrefixTrie(pieces)
+    return _tries[key]
+
+
 def pre_tokens(text: str) -> list[str]:
     """Split where no piece can reach across: before a run of spaces and around line feeds."""
     marked = SPACE + text.replace(" ", SPACE)
@@ -95,20 +123,19 @@ def pre_tokens(text: str) -> list[str]:
 def count_tokens(text, pieces: dict[str, float], spark: SparkSession):
     """Column expression: struct of ``n_tokens`` and ``n_pre_tokens`` for a text column.
 
-    A null or empty text has no tokens. The trie lives as long as its task and
-    starts afresh at ``MAX_TERMINALS`` pre-tokens, which bounds its memory.
+    A null or empty text has no tokens.
     """
     shared = spark.sparkContext.broadcast(pieces)
+    key = zlib.crc32(repr(sorted(pieces.items())).encode())
 
     @F.pandas_udf("n_tokens long, n_pre_tokens long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        trie = PrefixTrie(shared.value)
-        trie[""] = 0
+        find = _trie(shared.value, key).counts.__getitem__
         for texts in batches:
             rows = []
             for text in texts:
                 found = pre_tokens(text) if text else []
-                rows.append((sum(map(trie.__getitem__, found)), len(found) - found.count("")))
+                rows.append((sum(map(find, found)), len(found) - found.count("")))
             yield pd.DataFrame(rows, columns=["n_tokens", "n_pre_tokens"])
 
     return count(text)

@@ -132,7 +132,7 @@ def test_pruning_bound_matches_posterior():
 
 def test_token_counts_equal_whole_text_segmentation(docs, empty, spark):
     pieces = {p: -float(i) - 1 for i, p in enumerate(["▁", "▁o", "on", "e", "▁one", "n", "a", "an", "▁a", "t", "▁▁"])}
-    trie = token_counts.PrefixTrie(pieces, max_terminals=3)
+    trie = token_counts.PrefixTrie(pieces, max_nodes=3)
 
     def whole(text: str) -> int:
         best = [(0.0, 0)]
@@ -143,8 +143,8 @@ def test_token_counts_equal_whole_text_segmentation(docs, empty, spark):
             best.append((score, -tokens))
         return best[-1][1]
 
-    for text in ["one", "a  one\nan t", " one ", "\n\n", "日本 one", "nan ate one ton"]:
-        assert sum(trie[part] for part in token_counts.pre_tokens(text) if part) == whole("▁" + text.replace(" ", "▁"))
+    for text in ["one", "a  one\nan t", " one ", "\n\n", "日本 one", "nan ate one ton", "onenatan" * 150]:
+        assert sum(trie.counts[part] for part in token_counts.pre_tokens(text) if part) == whole("▁" + text.replace(" ", "▁"))
     counted = docs.select("doc_id", token_counts.count_tokens(F.col("text"), pieces, spark).alias("c")).select("doc_id", "c.*")
     assert {r["doc_id"]: r["n_tokens"] for r in counted.collect()}[0] == 0
     assert empty.select(token_counts.count_tokens(F.col("text"), pieces, spark)).count() == 0
