@@ -75,3 +75,7 @@ class RawTables:
     access_grants = property(lambda self: self.table("access_grants"))
     note_queries = property(lambda self: self.table("note_queries"))
     quality_thresholds = property(lambda self: self.table("quality_thresholds"))
+    note_embeddings = property(lambda self: self.table("note_embeddings"))
+    query_embeddings = property(lambda self: self.table("query_embeddings"))
+    rep_questions = property(lambda self: self.table("rep_questions"))
+    agent_tool_calls = property(lambda self: self.table("agent_tool_calls"))

@@ -53,6 +53,17 @@ QUALITY_THRESHOLDS = _schema(
     ("rule", S), ("table_name", S), ("column_name", S), ("max_fail_rate", T.DoubleType()),
 )
 
+NOTE_EMBEDDINGS = _schema(("note_id", S), ("embedding", T.ArrayType(T.FloatType())))
+QUERY_EMBEDDINGS = _schema(("query_id", L), ("embedding", T.ArrayType(T.FloatType())))
+
+REP_QUESTIONS = _schema(
+    ("question_id", L), ("asked_by", S), ("question_text", S), ("expected_tools", T.ArrayType(S)), ("asked_at", TS),
+)
+
+AGENT_TOOL_CALLS = _schema(
+    ("call_id", L), ("question_id", L), ("agent_version", S), ("tool_name", S), ("called_at", TS),
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "prescribers": PRESCRIBERS,
     "prescriptions": PRESCRIPTIONS,
@@ -62,6 +73,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "access_grants": ACCESS_GRANTS,
     "note_queries": NOTE_QUERIES,
     "quality_thresholds": QUALITY_THRESHOLDS,
+    "note_embeddings": NOTE_EMBEDDINGS,
+    "query_embeddings": QUERY_EMBEDDINGS,
+    "rep_questions": REP_QUESTIONS,
+    "agent_tool_calls": AGENT_TOOL_CALLS,
 }
 
 # The five tables of the raw layer, as opposed to the three control tables.
