@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -221,6 +223,92 @@ def check_consistency(prescriptions: DataFrame, notes: DataFrame, golden: DataFr
     ])
 
 
+@dataclass(frozen=True)
+class Events:
+    """A fact table: rows with a unique ``key``, a prescriber, a date and perhaps the region they name."""
+
+    table: str
+    key: str
+    date_col: str
+    region_col: str | None = None
+    person_col: str = "hcp_id"
+
+
+def _broken_rules(df: DataFrame, completeness: Sequence[str], bounds: Sequence[Bounds],
+                  domains: Sequence[tuple[str, str]]) -> dict[str, Column]:
+    """What can be wrong with a single row, by name."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    found = {f"missing {c}": is_blank(c) if isinstance(types[c], T.StringType) else F.col(c).isNull() for c in completeness}
+    for b in bounds:
+        low, high = (F.col(b.column) < F.lit(b.lo), F.col(b.column) > F.lit(b.hi))
+        found[f"null {b.column}"] = F.col(b.column).isNull()
+        found[f"outside {b.column}"] = F.coalesce(low, F.lit(False)) | F.coalesce(high, F.lit(False))
+    for c, vocabulary in domains:
+        canon = canonical(c, vocabulary)
+        found[f"null {c}"] = F.col(c).isNull()
+        found[f"unknown {c}"] = F.col(c).isNotNull() & canon.isNull()
+        found[f"variant {c}"] = canon != F.col(c)
+    return found
+
+
+def check_events(df: DataFrame, events: Events, parents: DataFrame, golden: DataFrame, completeness: Sequence[str] = (),
+                 bounds: Sequence[Bounds] = (), domains: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Every rule of a fact table from one scan; the rows equal those of the single checks.
+
+    Each fact becomes two short entries: its id, and its prescriber with date,
+    region and one bit per rule that the fact breaks. Equal entries are counted
+    together before they are shuffled. The counts alone tell all results once
+    the prescribers' master data is joined to them. ``parents`` holds the known
+    prescriber ids and ``golden`` their trusted rows.
+    """
+    region = canonical(events.region_col, "region") if events.region_col else F.lit(None).cast("string")
+    broken = _broken_rules(df, completeness, bounds, domains)
+    bits = reduce(add, [F.when(wrong, F.lit(1 << i)).otherwise(F.lit(0)) for i, wrong in enumerate(broken.values())], F.lit(0))
+    keyed = df.select(F.col(events.key).alias("_key"), F.col(events.person_col).alias("_person"), F.col(events.date_col).alias("_day"),
+                      region.alias("_label"), bits.alias("_broken"))
+    names = ["is_row", "key", "day", "label", "broken"]
+    summary = keyed.select(F.expr("stack(2, true, _key, null, null, 0, false, _person, _day, _label, _broken)").alias(*names)).groupBy(
+        *names).agg(F.count(F.lit(1)).alias("n"))
+    # Only prescribers still matter by key: all ids become one row with their number.
+    known = F.col("key").isNotNull()
+    summary = summary.groupBy("is_row", known.alias("known"), F.when(~F.col("is_row"), F.col("key")).alias("key"), "day", "label", "broken").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("keys"))
+    ids = parents.select(F.col("hcp_id").alias("_id")).where("_id is not null").distinct().withColumn("_parent", F.lit(True))
+    trusted = golden.select(F.col("hcp_id").alias("_id"), "onboarded_date", F.col("region").alias("_region"), F.lit(True).alias("_golden"))
+    people = ids.join(trusted, "_id", "full")
+    joined = summary.join(people, ~F.col("is_row") & (F.col("key") == F.col("_id")), "left")
+
+    row, person, in_golden = F.col("is_row"), ~F.col("is_row") & F.col("known"), F.col("_golden")
+    both_regions = in_golden & F.col("label").isNotNull() & F.col("_region").isNotNull()
+    counts = {
+        "rows": row, "ids": row & F.col("known"), "persons": person, "orphans": person & F.col("_parent").isNull(), "trusted": person & in_golden,
+        "early": person & in_golden & (F.col("day") < F.col("onboarded_date")), "regions": person & both_regions,
+        "strays": person & both_regions & (F.col("label") != F.col("_region")),
+        **{name: F.col("broken").bitwiseAND(1 << i) != 0 for i, name in enumerate(broken)},
+    }
+    sums = [F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0)).alias(name) for name, when in counts.items()]
+    sums.append(F.coalesce(F.sum(F.when(row & F.col("known"), F.col("keys"))), F.lit(0)).alias("distinct ids"))
+
+    def result(rule: str, column: str, checked: Column, failed: Column) -> Column:
+        return _result(events.table, rule, column, checked, failed)
+
+    def filled(column: str) -> Column:
+        return F.col("rows") - F.col(f"null {column}")
+
+    results = [result("completeness", c, F.col("rows"), F.col(f"missing {c}")) for c in completeness]
+    results += [result("ranges", b.column, filled(b.column), F.col(f"outside {b.column}")) for b in bounds]
+    for c, _ in domains:
+        results += [result("domains", c, filled(c), F.col(f"unknown {c}")), result("variants", c, filled(c), F.col(f"variant {c}"))]
+    results += [
+        result("uniqueness", events.key, F.col("ids"), F.col("ids") - F.col("distinct ids")),
+        result("references", events.person_col, F.col("persons"), F.col("orphans")),
+        result("consistency", events.date_col, F.col("trusted"), F.col("early")),
+    ]
+    if events.region_col:
+        results.append(result("consistency", events.region_col, F.col("regions"), F.col("strays")))
+    return _agg_rows(joined, sums, results)
+
+
 # --------------------------------------------------------------------------
 # Profiles and counts
 # --------------------------------------------------------------------------

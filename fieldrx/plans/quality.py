@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldrx.functions.dates import AS_OF
 from fieldrx.operators import metrics, quality
-from fieldrx.operators.quality import Bounds, Reference
+from fieldrx.operators.quality import Bounds, Events, Reference
 from fieldrx.plans.context import Context
 from fieldrx.sources.schemas import RAW_LAYER
 
@@ -40,6 +40,12 @@ REFERENCES = [
 ]
 
 
+EVENTS = [
+    Events("prescriptions", "prescription_id", "prescription_date"),
+    Events("field_notes", "note_id", "note_date", "region"),
+]
+
+
 def range_bounds(as_of: dt.date = AS_OF) -> list[Bounds]:
     return [
         Bounds("prescriptions", "quantity", 1, 60),
@@ -67,12 +73,22 @@ def _raw_tables(ctx: Context) -> dict[str, DataFrame]:
 
 def full_report(tables: dict[str, DataFrame], golden: DataFrame, as_of: dt.date = AS_OF,
                 parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Every rule of the rule set over one set of tables."""
+    """Every rule of the rule set over one set of tables. Fact tables are read once."""
+    facts = {e.table for e in EVENTS}
+    bounds = range_bounds(as_of)
+    people = (parents or tables)["prescribers"]
     parts = [
-        quality.single_table_checks(tables, COMPLETENESS, range_bounds(as_of), DOMAINS),
-        quality.check_uniqueness(tables, UNIQUE_KEYS),
-        quality.check_references(tables, REFERENCES, parents),
-        quality.check_consistency(tables["prescriptions"], tables["field_notes"], golden),
+        quality.single_table_checks(
+            tables, {t: cols for t, cols in COMPLETENESS.items() if t not in facts},
+            [b for b in bounds if b.table not in facts], [d for d in DOMAINS if d[0] not in facts]),
+        quality.check_uniqueness(tables, {t: key for t, key in UNIQUE_KEYS.items() if t not in facts}),
+        quality.check_references(tables, [r for r in REFERENCES if r.table not in facts], parents),
+        *[
+            quality.check_events(
+                tables[e.table], e, people, golden, COMPLETENESS.get(e.table, []), [b for b in bounds if b.table == e.table],
+                [(c, vocabulary) for t, c, vocabulary in DOMAINS if t == e.table])
+            for e in EVENTS
+        ],
     ]
     out = parts[0]
     for p in parts[1:]:

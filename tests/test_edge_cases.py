@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fieldrx.functions.dates import TrendWindows
 from fieldrx.operators import curate, governance, metrics, quality, search
 from fieldrx.plans import quality as plans_quality
+from fieldrx.plans.context import Context
 from fieldrx.sources import schemas
 
 D = dt.date
@@ -259,3 +260,10 @@ def test_brief_window_on_a_leap_day():
     from fieldrx.operators.answers import brief_product_window
 
     assert brief_product_window(dt.date(2028, 2, 29)) == (dt.date(2027, 3, 1), dt.date(2028, 2, 29))
+
+
+def test_report_reads_each_fact_table_once(spark, sf001):
+    ctx = Context(spark, sf001)
+    plan = plans_quality.raw_report(ctx)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [prescription_id") == 1
+    assert plan.count("Relation [note_id") == 1
