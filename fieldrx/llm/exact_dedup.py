@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +21,29 @@ class DigestIndex:
     """A table of every digest seen so far with the id of the document that stays.
 
     Opening the same ``path`` again continues the same index, also from another
-    session; ``buckets`` must then be the number it was made with.
+    session. The number of buckets is stored beside it when it is made, by
+    default the session's shuffle partitions, and holds from then on.
     """
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int | None = None):
         self.spark = spark
         self.name = f"digest_index_{uuid.uuid4().hex}"
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = self._stored_buckets(path, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
         spark.sql(
             f"CREATE TABLE {self.name} (digest BINARY, keep_id {id_type}) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}'"
         )
 
+    def _stored_buckets(self, path: str, wanted: int) -> int:
+        settings = f"{path.rstrip('/')}-settings"
+        try:
+            return self.spark.read.parquet(settings).first()["buckets"]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        self.spark.range(1).select(F.lit(wanted).alias("buckets")).write.parquet(settings)
+        return wanted
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 

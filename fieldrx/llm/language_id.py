@@ -41,10 +41,14 @@ def _symbol_table() -> np.ndarray:
 
 
 def trigram_codes(text: str, table: np.ndarray) -> np.ndarray:
-    """Codes of the trigrams of a text, with runs of other characters as one separator."""
+    """Codes of the trigrams of a text, with runs of other characters as one separator.
+
+    A separator stands before the first letter and after the last, so one letter makes a trigram.
+    """
     units = np.frombuffer(f" {text} ".encode("utf-16-le", "surrogatepass"), np.uint16)
     symbols = table[units]
     symbols = symbols[(symbols > 0) | (np.roll(symbols, 1) > 0)]
+    symbols = np.concatenate([[0], symbols]) if len(symbols) and symbols[0] else symbols
     return (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
 
 

@@ -67,6 +67,46 @@ def test_exact_copies_keep_the_largest_id(spark, docs, empty):
     assert exact_dedup.mark_copies(empty, exact_dedup.new_index(spark, docs)).count() == 0
 
 
+def test_a_reopened_index_finds_every_copy(spark, tmp_path):
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id long, text string")
+    path = str(tmp_path / "index")
+    exact_dedup.mark_copies(texts, exact_dedup.DigestIndex(spark, path, buckets=7)).count()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        reopened = exact_dedup.DigestIndex(spark, path)
+        again = exact_dedup.mark_copies(texts.withColumn("doc_id", F.col("doc_id") + 100), reopened)
+        assert {(r["doc_id"] - 100, r["kept"]) for r in again.select("doc_id", "kept").collect()} == {(i, False) for i in range(40)}
+        assert {r["doc_id"] - r["keep_id"] for r in again.collect()} == {100}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_one_letter_has_a_language_and_its_score_is_a_cosine(spark):
+    labelled = spark.createDataFrame([(1, "a ab abba a", "x"), (2, "c cd dcdc c", "y")], "doc_id long, text string, lang string")
+    profiles = language_id.learn_profiles(labelled)
+    texts = spark.createDataFrame([(0, "a"), (1, "5 c 5"), (2, "é"), (3, "日"), (4, "5 5"), (5, "")], "doc_id long, text string")
+    got = {r["doc_id"]: r["p"] for r in texts.select("doc_id", language_id.predict_language(F.col("text"), profiles, spark).alias("p")).collect()}
+    assert [got[i]["lang"] for i in range(2)] == ["x", "y"]
+    assert {got[2]["lang"], got[3]["lang"]} <= {"x", "y"}
+    assert [got[i]["lang"] for i in (4, 5)] == ["und", "und"]
+
+    # The same score from explicitly built vectors.
+    letters, table = language_id.letter_vectors().astype(float), language_id._symbol_table()
+
+    def vector(text: str) -> np.ndarray:
+        words = [table[[ord(c) for c in word]] for word in text.split()]
+        symbols = [0] + [s for word in words for s in [*word, 0]]
+        grams = zip(symbols, symbols[1:], symbols[2:])
+        bound = [np.roll(letters[a], 2) * np.roll(letters[b], 1) * letters[c] for a, b, c in grams]
+        return np.mean(bound, axis=0)
+
+    x, y = vector("a ab abba a"), vector("c cd dcdc c")
+    profile = x - (x + y) / 2
+    asked = vector("a")
+    assert got[0]["score"] == pytest.approx(asked @ profile / np.linalg.norm(asked) / np.linalg.norm(profile), abs=1e-4)
+
+
 def _water_level(sizes: dict, weights: dict, cap: float) -> dict:
     """Share by weight and reshare what is above the cap until nothing is."""
     total, full = sum(sizes.values()), {}
