@@ -110,9 +110,12 @@ def mix_sources(
 
     Sources in code-point order, null last, get ``weights`` in turn. A null
     text has no words; a document without words is never taken. Returns one row
-    per input row: ``doc_id, size, source_size, target, taken``. ``taken`` can
-    be a part of the last document of a source's final block. Rows that repeat
-    an id share what they take. The shuffle is a keyed hash, so reruns agree.
+    per input row: ``doc_id, size, source_size, target, taken, positions``.
+    ``taken`` can be a part of the last document of a source's final block.
+    ``positions`` are the places in the schedule, from 0 to 1, at which the mix
+    comes to the document's first word: one for each time, in order, null if
+    never. Rows count for themselves, also those without an id or with a
+    repeated one. The shuffle is a keyed hash, so reruns agree.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit(""))
     sized = staged(
@@ -121,6 +124,7 @@ def mix_sources(
             F.col(source_col).alias("source"),
             key.alias("source_key"),
             F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            (F.pmod(F.xxhash64(id_col, text_col, F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))).alias("place"),
         ),
         "document-sizes",
     )
@@ -129,38 +133,46 @@ def mix_sources(
     )
     sources = staged(targets(sources, weights, max_repeats), "source-targets")
     per_source = sources.select("source_key", "source_no", "source_size", "target", "n_docs")
-    shuffled = join_groups(sized.drop("source"), per_source, "source_key", "n_docs", F.xxhash64("doc_id"))
+    shuffled = join_groups(sized.drop("source"), per_source, "source_key", "n_docs", F.xxhash64("place"))
     shuffled = staged(
         running_total(
-            shuffled.withColumn("place", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40)))
-            .withColumn("cells", cells_for(F.col("n_docs"), PER_CELL)),
+            shuffled.withColumn("cells", cells_for(F.col("n_docs"), PER_CELL)),
             "source_no", "place", "cells", "size", "doc_id", "start",
         ).select("doc_id", "source_no", "size", "source_size", "target", "start"),
         "shuffled-documents",
     )
-    block_takes = (
+    slots = (
         schedule(sources, block_words)
         .groupBy("source_no", "block")
-        .agg(F.collect_list("take_words").alias("takes"))
+        .agg(F.collect_list(F.struct("position", "take_words")).alias("slots"))
     )
+    # No two documents with words start at the same word of a source.
+    key = ["source_no", "start"]
+    worded = shuffled.where("size > 0")
     end = F.col("start") + F.col("size")
-    spans = shuffled.where("size > 0").select(
-        "doc_id", "source_no", "start", end.alias("end"),
-        F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block"),
+    first_block = F.floor(F.col("start") / block_words)
+    spans = worded.select(
+        *key, end.alias("end"), F.explode(F.sequence(first_block, F.floor((end - 1) / block_words))).alias("block")
     )
     from_word = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
     to_word = F.least(F.col("end") - F.col("block") * block_words, F.lit(block_words))
+    part = F.greatest(F.least("to_word", "slot.take_words") - F.col("from_word"), F.lit(0))
+    begins = (F.col("block") == first_block) & (part > 0)
     taken = (
-        spans.join(block_takes, ["source_no", "block"])
-        .select("doc_id", F.explode("takes").alias("take"), from_word.alias("a"), to_word.alias("b"))
-        .groupBy("doc_id")
-        .agg(F.sum(F.greatest(F.least("b", "take") - F.col("a"), F.lit(0))).alias("taken"))
+        spans.join(slots, ["source_no", "block"])
+        .select(*key, "block", F.explode("slots").alias("slot"), from_word.alias("from_word"), to_word.alias("to_word"))
+        .groupBy(*key)
+        .agg(F.sum(part).alias("taken"), F.sort_array(F.collect_list(F.when(begins, F.col("slot.position")))).alias("positions"))
     )
-    return shuffled.join(taken, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    found = worded.join(taken, key, "left").unionByName(shuffled.where("size = 0"), allowMissingColumns=True)
+    return found.select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.when(F.size("positions") > 0, F.col("positions")).alias("positions"),
     )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the training mix takes from each document, with its source's target."""
-    return mix_sources(read(spark, data_dir, "documents"))
+    """Words that the training mix takes from each document, its source's target, and where it first comes in the mix."""
+    return mix_sources(read(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("first_position")
+    )

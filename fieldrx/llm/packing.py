@@ -95,11 +95,12 @@ def token_pieces(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Token pieces of each document: ``doc_id, piece, start, length, ids_crc32`` and optionally ``ids``.
+    """Token pieces of each document: ``row, doc_id, piece, start, length, ids_crc32`` and optionally ``ids``.
 
     A document is its token ids followed by ``end_id``; a null text counts as
     empty and is one piece of length 1. ``ids`` are little-endian 32-bit
-    integers, and ``ids_crc32`` is their checksum.
+    integers, and ``ids_crc32`` is their checksum. ``row`` numbers the rows of
+    ``docs`` and tells apart those that share an id or have none.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -121,9 +122,10 @@ def token_pieces(
                 ])
             yield pd.Series(rows)
 
-    return docs.select(
-        F.col(id_col).alias("doc_id"), F.posexplode(cut(F.col(text_col).cast("binary"))).alias("piece", "p")
-    ).select("doc_id", "piece", "p.*")
+    cut_up = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), cut(F.col(text_col).cast("binary")).alias("pieces")
+    )
+    return cut_up.select("row", "doc_id", F.posexplode("pieces").alias("piece", "p")).select("row", "doc_id", "piece", "p.*")
 
 
 def best_fit(lengths: list[int], waiting: list[int], bins: list[list[int]], capacity: int) -> None:
@@ -204,20 +206,27 @@ def _epoch(cells: DataFrame, capacity: int, epoch: int) -> DataFrame:
     return staged(cells.withColumn("packing", run("lengths", "elites", seed)).drop("elites"), "packing-epoch")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, cell_pieces: int = CELL_PIECES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id, piece, length``.
+def pack_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, cell_pieces: int = CELL_PIECES, in_order: bool = False
+) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces that have ``row, piece, length``.
 
     Every piece gets a place, and the pieces of a sequence follow each other
     without a gap. Sequences of full pieces have ids from 0, mixed ones
     negative ids. ``pieces`` should be a written table: it is read twice.
+    Pieces are packed with random others, or ``in_order`` with those of
+    neighbouring rows, so that an ordered mix of sources stays mixed.
     """
     full = pieces.where(F.col("length") >= capacity).select(
         "*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
     loose = pieces.where(F.col("length") < capacity)
-    n_cells = max(1, -(-loose.count() // cell_pieces))
+    if in_order:
+        cell = F.floor(F.col("row") / cell_pieces)
+    else:
+        cell = F.pmod(F.xxhash64("row", "piece"), F.lit(max(1, -(-loose.count() // cell_pieces))))
     cells = staged(
-        loose.groupBy(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_cells)).alias("cell")).agg(
+        loose.groupBy(cell.alias("cell")).agg(
             F.sort_array(F.collect_list(F.struct("length", *[c for c in pieces.columns if c != "length"]))).alias("items")
         ),
         "packing-cells",
@@ -237,16 +246,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, cell_pieces: int =
     placed = (
         cells.join(best, "cell")
         .select("cell", F.explode(F.arrays_zip("items", F.col("best.packing").alias("bin"))).alias("z"))
-        .select("z.items.*", (-(F.col("cell") * (1 << 24) + F.col("z.bin")) - 1).alias("sequence_id"))
+        .select("z.items.*", (-(F.col("cell") * (1 << 20) + F.col("z.bin")) - 1).alias("sequence_id"))
     )
-    earlier = Window.partitionBy("sequence_id").orderBy("doc_id", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("sequence_id").orderBy("row", "piece").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)).cast("long"))
     return full.unionByName(placed)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, in_order: bool = False) -> DataFrame:
     """Tokenize and pack: one row per piece with its place in a training sequence."""
-    return pack_pieces(staged(token_pieces(docs, tokenizer_file, capacity), "token-pieces"), capacity)
+    return pack_pieces(staged(token_pieces(docs, tokenizer_file, capacity), "token-pieces"), capacity, in_order=in_order).drop("row")
 
 
 def training_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -254,7 +263,7 @@ def training_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = CAP
     pieces = staged(token_pieces(docs, tokenizer_file, capacity, with_ids=True), "token-pieces")
     placed = pack_pieces(pieces.drop("ids"), capacity)
     return (
-        placed.join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
+        placed.join(pieces.select("row", "piece", "ids"), ["row", "piece"])
         .groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
         .select("sequence_id", F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"])).alias("ids"))

@@ -26,6 +26,17 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as ``row, doc``: a unique number and the row itself as a struct.
+
+    Ids may be missing or repeated, so what is decided about single rows is
+    joined back by this number. It is written down, so it holds when a task
+    runs again.
+    """
+    row = F.monotonically_increasing_id().alias("row")
+    return staged(docs.select(row, F.struct(*[docs[c] for c in docs.columns]).alias("doc")), "numbered-rows")
+
+
 def cells_for(n_rows: Column, per_cell: int) -> Column:
     """How many cells keep the expected number of rows per cell at ``per_cell``."""
     return F.greatest(F.ceil(n_rows / F.lit(per_cell)), F.lit(1)).cast("long")
