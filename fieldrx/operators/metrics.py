@@ -365,3 +365,55 @@ def top_product(clean: DataFrame, start: dt.date, end: dt.date = AS_OF) -> DataF
         "hcp_id", "product").agg(F.sum("quantity").alias("_u"))
     best = per.groupBy("hcp_id").agg(F.min(F.struct((-F.col("_u")).alias("k"), F.col("product").alias("p"))).alias("_b"))
     return best.select("hcp_id", F.col("_b.p").alias("top_product"))
+
+
+def volume_restatements(loaded: DataFrame, golden: DataFrame) -> DataFrame:
+    """How each territory's monthly units grew as prescriptions were loaded.
+
+    ``loaded`` holds clean prescriptions with their ``loaded_at``. One row per
+    territory, month of prescription and UTC month of loading; ``units_known``
+    is the figure as it stood at the end of that month.
+    """
+    facts = loaded.groupBy("hcp_id", month_start("prescription_date").alias("period_start"),
+                           month_start(utc_date(F.col("loaded_at"))).alias("known_month")).agg(
+        F.count(F.lit(1)).alias("rx_added"), F.sum("quantity").alias("units_added"))
+    added = facts.join(golden.select("hcp_id", "territory_id"), "hcp_id").groupBy(
+        "territory_id", "period_start", "known_month").agg(F.sum("rx_added").alias("rx_added"), F.sum("units_added").alias("units_added"))
+    period = Window.partitionBy("territory_id", "period_start")
+    so_far = period.orderBy("known_month").rowsBetween(Window.unboundedPreceding, 0)
+    return added.withColumn("units_known", F.sum("units_added").over(so_far)).withColumn(
+        "pct_of_final", F.lit(100.0) * F.col("units_known") / F.sum("units_added").over(period))
+
+
+def visit_effect(notes: DataFrame, golden: DataFrame, clean: DataFrame, windows: TrendWindows = TrendWindows()) -> DataFrame:
+    """Units before and after rep visits against the change among all prescribers of the tier on the same days.
+
+    A visit is a prescriber and a day with a rep's call note, early enough for
+    the days after it to be complete. Units are summed by day first, so even
+    the busiest prescriber brings one row per day to the join. Peers are
+    compared by the tier's total per day, never prescriber by prescriber.
+    """
+    tier = F.coalesce("tier", F.lit("")).alias("tier")
+    visits = notes.where(
+        (F.lower(strip_ws("doc_type")) == "rep call note") & ~F.col("orphan_or_missing") & (F.col("note_date") <= F.lit(windows.recent_start))
+    ).select("hcp_id", tier, "note_date").distinct()
+    daily = clean.groupBy("hcp_id", "prescription_date").agg(F.sum("quantity").alias("units"))
+    day, visit = F.col("prescription_date"), F.col("note_date")
+    near = day.between(F.date_sub(visit, windows.days), F.date_add(visit, windows.days - 1))
+    per_visit = visits.join(daily.withColumnRenamed("hcp_id", "_id"), (F.col("hcp_id") == F.col("_id")) & near, "left").groupBy(
+        "hcp_id", "tier", "note_date").agg(
+        F.sum(F.when(day < visit, F.col("units"))).alias("before"), F.sum(F.when(day >= visit, F.col("units"))).alias("after"))
+    own = per_visit.groupBy("tier").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_distinct("hcp_id").alias("prescribers"),
+        _z(F.sum("before")).alias("units_before"), _z(F.sum("after")).alias("units_after"))
+    members = golden.select("hcp_id", tier)
+    tier_days = daily.join(members, "hcp_id").groupBy(F.col("tier").alias("_tier"), "prescription_date").agg(F.sum("units").alias("units"))
+    signed = F.col("n_visits") * F.when(day < visit, -F.col("units")).otherwise(F.col("units"))
+    peers = visits.groupBy("tier", "note_date").agg(F.count(F.lit(1)).alias("n_visits")).join(
+        tier_days, (F.col("tier") == F.col("_tier")) & near).groupBy("tier").agg(F.sum(signed).alias("peer_units"))
+    sizes = members.groupBy("tier").agg(F.count(F.lit(1)).alias("n_members"))
+    avg_change = (F.col("units_after") - F.col("units_before")) / F.col("visits")
+    peer_change = _z("peer_units") / (F.col("n_members") * F.col("visits"))
+    return own.join(sizes, "tier").join(peers, "tier", "left").select(
+        F.nullif("tier", F.lit("")).alias("tier"), "visits", "prescribers", "units_before", "units_after",
+        avg_change.alias("avg_change"), peer_change.alias("peer_change"), (avg_change - peer_change).alias("lift"))

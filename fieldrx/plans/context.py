@@ -68,6 +68,13 @@ class Context:
     def clean_rx(self) -> DataFrame:
         return curate.clean_prescriptions(self.tagged_rx)
 
+    @cached_property
+    def loaded_rx(self) -> DataFrame:
+        """Clean prescriptions with the time each was first loaded."""
+        rx = self.raw.prescriptions
+        first = rx.groupBy(*[c for c in rx.columns if c != "loaded_at"]).agg(F.min("loaded_at").alias("loaded_at"))
+        return curate.clean_prescriptions(curate.tag_prescriptions(first, self.raw.prescribers), keep=["loaded_at"])
+
     @cached_property
     def quarantine(self) -> DataFrame:
         return curate.quarantined_prescriptions(self.tagged_rx)

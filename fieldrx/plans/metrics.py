@@ -132,3 +132,15 @@ def engagement_vs_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def prescriber_product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     return metrics.prescriber_product_trend(ctx.clean_rx, ctx.windows)
+
+
+def volume_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each territory's monthly volume as it was known at the end of every month in which prescriptions were loaded."""
+    ctx = Context(spark, data_dir)
+    return metrics.volume_restatements(ctx.loaded_rx, ctx.golden)
+
+
+def visit_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in units around rep visits against all prescribers of the same tier."""
+    ctx = Context(spark, data_dir)
+    return metrics.visit_effect(ctx.notes, ctx.golden, ctx.clean_rx, ctx.windows)
