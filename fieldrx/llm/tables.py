@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,22 @@ def numbered(docs: DataFrame) -> DataFrame:
     return staged(docs.select(row, F.struct(*[docs[c] for c in docs.columns]).alias("doc")), "numbered-rows")
 
 
+def located(docs: DataFrame) -> DataFrame:
+    """Like ``numbered``, but rows read from files are known by file and place in it, so nothing is written.
+
+    ``docs`` is a table as read, with or without filters. Rows that don't come
+    from files are numbered. ``row`` is a struct or a number and fits any
+    operator that only compares and hashes ids.
+    """
+    row = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    try:
+        return docs.select(row.alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    except AnalysisException as error:
+        if not error.getCondition().startswith("UNRESOLVED_COLUMN"):
+            raise
+    return numbered(docs)
+
+
 def cells_for(n_rows: Column, per_cell: int) -> Column:
     """How many cells keep the expected number of rows per cell at ``per_cell``."""
     return F.greatest(F.ceil(n_rows / F.lit(per_cell)), F.lit(1)).cast("long")

@@ -31,9 +31,14 @@ ROWS = [
 SCHEMA = "doc_id long, text string, source string"
 
 
-@pytest.fixture(scope="module")
-def docs(spark):
-    return spark.createDataFrame(ROWS, SCHEMA)
+@pytest.fixture(scope="module", params=["in memory", "from files"])
+def docs(spark, request, tmp_path_factory):
+    made = spark.createDataFrame(ROWS, SCHEMA)
+    if request.param == "in memory":
+        return made
+    path = str(tmp_path_factory.mktemp("documents") / "documents.parquet")
+    made.repartition(3).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def kept(df) -> list[tuple]:
@@ -79,6 +84,14 @@ def test_every_stretch_of_the_mix_holds_the_sources_in_proportion(spark):
     assert Counter(mixed).keys() == share.keys()
 
 
+def test_the_mixed_documents_are_the_ones_taken(spark, docs):
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns
+    got = Counter(map(tuple, mixed.collect()))
+    assert set(got) <= {row for row in ROWS if row[1]}
+    assert max(got[row] / ROWS.count(row) for row in got) <= 3
+
+
 def test_training_sequences_hold_repeated_rows_once_each(spark, docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.token_pieces(docs, file, capacity=64)
