@@ -146,7 +146,7 @@ def _words_with_names(words: DataFrame, names: DataFrame) -> DataFrame:
     keyed = names.withColumn("_start", F.substring("name_lc", 1, WORD_KEY))
     return (
         words.select("anchor_key", F.explode(_pieces(F.col("anchor_key"))).alias("_start"))
-        .join(keyed, "_start")
+        .join(keyed.hint("shuffle_hash"), "_start")
         .where(F.contains("anchor_key", "name_lc"))
         .select("anchor_key", "name_lc")
     )
@@ -160,6 +160,8 @@ def candidate_names(texts: DataFrame, lexicon: DataFrame, id_col: str, text_col:
     """``(id_col, _cands)``: lexicon entries that may occur in each text.
 
     Candidates share a key with the text; callers verify them with ``instr``.
+    A text has hundreds of keys, which Spark can't tell from the size of its
+    file. The hint keeps it from broadcasting them: both sides are shuffled.
     """
     lc = F.lower(F.col(text_col))
     words = F.array_distinct(F.filter(F.split(lc, f"{WS}+"), lambda w: w != ""))
@@ -168,7 +170,7 @@ def candidate_names(texts: DataFrame, lexicon: DataFrame, id_col: str, text_col:
     names = lexicon.where(F.col("anchor_key").isNotNull()).select("anchor_key", "name_lc").unionByName(
         _words_with_names(vocabulary, one_word))
     keys = texts.select(id_col, F.explode(F.concat(_anchor_keys(lc), words)).alias("anchor_key"))
-    return keys.join(names, "anchor_key").groupBy(id_col).agg(F.collect_set("name_lc").alias("_cands"))
+    return keys.join(names.hint("shuffle_hash"), "anchor_key").groupBy(id_col).agg(F.collect_set("name_lc").alias("_cands"))
 
 
 def found_names(text: Column, cands: Column) -> Column:

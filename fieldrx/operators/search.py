@@ -34,12 +34,16 @@ ROUNDING = 2e-6
 
 
 def build_note_index(corpus: DataFrame, id_col: str = "note_id", text_col: str = "redacted_text") -> DataFrame:
-    """Postings of every term in every note with at least one token."""
+    """Postings of every term in every note with at least one token.
+
+    The notes' file says little about the number of postings, so the hint keeps
+    Spark from broadcasting them to join the terms' frequencies.
+    """
     toks = corpus.select(id_col, tokens(text_col).alias("_t")).where(F.size("_t") > 0)
     occ = toks.select(id_col, F.size("_t").alias("doc_len"), F.explode("_t").alias("term"))
     tf = occ.groupBy("term", id_col, "doc_len").agg(F.count(F.lit(1)).cast("int").alias("tf"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return tf.join(df, "term").select("term", id_col, "tf", F.col("doc_len").cast("int"), F.col("df").cast("bigint"))
+    return tf.join(df.hint("shuffle_hash"), "term").select("term", id_col, "tf", F.col("doc_len").cast("int"), F.col("df").cast("bigint"))
 
 
 def corpus_stats(corpus: DataFrame, text_col: str = "redacted_text") -> DataFrame:
@@ -102,9 +106,10 @@ def promising_blocks(limits: DataFrame, stats: DataFrame, terms: DataFrame, quer
     Where a block's notes all pass the filters, that note counts, and ``k``
     such blocks set a floor. A block whose terms add up to less is left out.
     ``covered`` limits a query to territories: ``query_id, territory``, where a
-    NULL territory stands for every prescriber of the trusted master.
+    NULL territory stands for every prescriber of the trusted master. The
+    written limits are a small file but many rows, so they are not broadcast.
     """
-    found = terms.join(limits, "term").join(_filters(queries), "query_id").where(
+    found = terms.join(limits.hint("merge"), "term").join(_filters(queries), "query_id").where(
         (F.col("_doc_type").isNull() | (F.col("_doc_type") == F.col("doc_type")))
         & (~F.col("_by_region") | (F.col("_region") == F.col("region")))
         & (F.col("noted_from").isNull() | (F.col("last_date") >= F.col("noted_from")))
@@ -127,9 +132,12 @@ def promising_blocks(limits: DataFrame, stats: DataFrame, terms: DataFrame, quer
 
 
 def score_blocks(postings: DataFrame, stats: DataFrame, terms: DataFrame, queries: DataFrame, blocks: DataFrame) -> DataFrame:
-    """BM25 score of every note of the given blocks that has a query term and passes the query's filters."""
+    """BM25 score of every note of the given blocks that has a query term and passes the query's filters.
+
+    Written postings are small files but many rows; the hint keeps Spark from broadcasting them.
+    """
     idf = _idf(stats.select("n_docs").scalar())
-    hits = terms.join(blocks, "query_id").join(postings, ["term", "block"]).join(
+    hits = terms.join(blocks, "query_id").join(postings.hint("merge"), ["term", "block"]).join(
         _filters(queries).select("query_id", "_hcp", "noted_from", "noted_to"), "query_id").where(
         (F.col("_hcp").isNull() | (F.col("_hcp") == F.col("hcp_id")))
         & (F.col("noted_from").isNull() | (F.col("note_date") >= F.col("noted_from")))
