@@ -69,6 +69,7 @@ def block_postings(index: DataFrame, stats: DataFrame, notes: DataFrame, block_n
     ``note_date``, ``note_territory`` and ``in_master``. Notes of a block agree
     in all attributes but prescriber and date, so most filters take or leave a
     whole block. Blocks hold about ``block_notes`` notes, fewer where few agree.
+    The hint has Spark shuffle the index, which it would broadcast if it took it for small.
     """
     optional = {"note_date": "date", "note_territory": "string", "in_master": "boolean"}
     notes = notes.withColumns({c: F.lit(None).cast(t) for c, t in optional.items() if c not in notes.columns})
@@ -81,7 +82,7 @@ def block_postings(index: DataFrame, stats: DataFrame, notes: DataFrame, block_n
                                                           F.pmod(F.xxhash64("note_id"), slices).alias("slice"))))
     tf, dl = F.col("tf").cast("double"), F.col("doc_len").cast("double")
     weight = tf * (K1 + 1) / (tf + K1 * (1 - B + B * dl / stats.select("avgdl").scalar()))
-    return index.join(blocks, "note_id").select("term", "block", "df", weight.alias("weight"), *notes.columns)
+    return index.join(blocks.hint("shuffle_hash"), "note_id").select("term", "block", "df", weight.alias("weight"), *notes.columns)
 
 
 def block_limits(postings: DataFrame) -> DataFrame:
