@@ -256,10 +256,11 @@ def check_events(df: DataFrame, events: Events, parents: DataFrame, golden: Data
     """Every rule of a fact table from one scan; the rows equal those of the single checks.
 
     Each fact becomes two short entries: its id, and its prescriber with date,
-    region and one bit per rule that the fact breaks. Equal entries are counted
-    together before they are shuffled. The counts alone tell all results once
-    the prescribers' master data is joined to them. ``parents`` holds the known
-    prescriber ids and ``golden`` their trusted rows.
+    region and one bit per rule that the fact breaks. Few entries are equal, so
+    they are shuffled first and then counted; a task that counted a whole part
+    of a file would hold nearly all its entries at once. The counts alone tell
+    all results once the prescribers' master data is joined to them. ``parents``
+    holds the known prescriber ids and ``golden`` their trusted rows.
     """
     region = canonical(events.region_col, "region") if events.region_col else F.lit(None).cast("string")
     broken = _broken_rules(df, completeness, bounds, domains)
@@ -267,27 +268,24 @@ def check_events(df: DataFrame, events: Events, parents: DataFrame, golden: Data
     keyed = df.select(F.col(events.key).alias("_key"), F.col(events.person_col).alias("_person"), F.col(events.date_col).alias("_day"),
                       region.alias("_label"), bits.alias("_broken"))
     names = ["is_row", "key", "day", "label", "broken"]
-    summary = keyed.select(F.expr("stack(2, true, _key, null, null, 0, false, _person, _day, _label, _broken)").alias(*names)).groupBy(
-        *names).agg(F.count(F.lit(1)).alias("n"))
-    # Only prescribers still matter by key: all ids become one row with their number.
-    known = F.col("key").isNotNull()
-    summary = summary.groupBy("is_row", known.alias("known"), F.when(~F.col("is_row"), F.col("key")).alias("key"), "day", "label", "broken").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("keys"))
+    entries = keyed.select(F.expr("stack(2, true, _key, null, null, 0, false, _person, _day, _label, _broken)").alias(*names))
+    summary = entries.repartition(*names).groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
     ids = parents.select(F.col("hcp_id").alias("_id")).where("_id is not null").distinct().withColumn("_parent", F.lit(True))
     trusted = golden.select(F.col("hcp_id").alias("_id"), "onboarded_date", F.col("region").alias("_region"), F.lit(True).alias("_golden"))
     people = ids.join(trusted, "_id", "full")
     joined = summary.join(people, ~F.col("is_row") & (F.col("key") == F.col("_id")), "left")
 
-    row, person, in_golden = F.col("is_row"), ~F.col("is_row") & F.col("known"), F.col("_golden")
+    known = F.col("key").isNotNull()
+    row, person, in_golden = F.col("is_row"), ~F.col("is_row") & known, F.col("_golden")
     both_regions = in_golden & F.col("label").isNotNull() & F.col("_region").isNotNull()
     counts = {
-        "rows": row, "ids": row & F.col("known"), "persons": person, "orphans": person & F.col("_parent").isNull(), "trusted": person & in_golden,
+        "rows": row, "ids": row & known, "persons": person, "orphans": person & F.col("_parent").isNull(), "trusted": person & in_golden,
         "early": person & in_golden & (F.col("day") < F.col("onboarded_date")), "regions": person & both_regions,
         "strays": person & both_regions & (F.col("label") != F.col("_region")),
         **{name: F.col("broken").bitwiseAND(1 << i) != 0 for i, name in enumerate(broken)},
     }
     sums = [F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0)).alias(name) for name, when in counts.items()]
-    sums.append(F.coalesce(F.sum(F.when(row & F.col("known"), F.col("keys"))), F.lit(0)).alias("distinct ids"))
+    sums.append(F.count_if(row & known).alias("distinct ids"))
 
     def result(rule: str, column: str, checked: Column, failed: Column) -> Column:
         return _result(events.table, rule, column, checked, failed)

@@ -1,11 +1,11 @@
-"""Tables that grow out of texts, such as keys and postings, are shuffled and never broadcast."""
+"""Tables that grow with the data, such as keys, postings and ids, are shuffled: neither broadcast nor gathered in one task."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from fieldrx.operators import governance, search
+from fieldrx.operators import governance, quality, search
 
 # Notes and names are made up for these tests.
 NOTES = [("n1", "Met Dr. Ada Holm today."), ("n2", "ada holm and Plato were away."), ("n3", "Nobody was there.")]
@@ -55,3 +55,14 @@ def test_written_postings_are_not_broadcast(stored, notes):
     scored = search.score_blocks(postings, search.corpus_stats(notes, "note_text"), search.query_terms(queries), queries, blocks)
     assert not [join for join in _broadcast_joins(scored) if join.startswith("[term")]
     assert [r.note_id for r in scored.collect()] == ["n1"]
+
+
+def test_ids_are_counted_after_the_shuffle(stored):
+    """Hardly any ids repeat, so counting a file's rows before the shuffle would hold them all in one task."""
+    facts = stored([("r1", "h1", "2025-01-01"), ("r1", "h1", "2025-01-01"), ("r2", "h9", "2025-01-02")], "rx_id string, hcp_id string, day string")
+    people = stored([("h1", "2025-01-02", "Nordics")], "hcp_id string, onboarded_date string, region string")
+    checks = quality.check_events(facts, quality.Events("facts", "rx_id", "day"), people, people)
+    plan = checks._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [plan[i + 1] for i, line in enumerate(plan) if "Exchange hashpartitioning(is_row" in line]
+    assert below and not [line for line in below if "Aggregate" in line]
+    assert {(r.rule, r.checked, r.failed) for r in checks.collect()} == {("uniqueness", 3, 1), ("references", 3, 1), ("consistency", 2, 2)}
