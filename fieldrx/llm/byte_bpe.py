@@ -38,7 +38,9 @@ N_STATES = 9
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 BLOCK = 64
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
+# Encoding and decoding run side by side, and every worker process comes to keep a table of slices.
+SLICE_BYTES = 50_000_000
 SHORT = 200
 NO_RANK = 1 << 40
 
@@ -130,7 +132,7 @@ class ByteBpe:
         self.places = np.cumsum(self.lengths) - self.lengths
         self.letters = np.frombuffer(b"".join(tokens), np.uint8)
         self.classes = character_classes()
-        self.slices = WordCache(self.merge)
+        self.slices = WordCache(self.merge, SLICE_BYTES)
 
     def merge(self, piece: str) -> bytes:
         """Token ids of a slice as little-endian 32-bit integers."""
@@ -236,7 +238,7 @@ def encode(text: Column, rank_file: str, spark: SparkSession) -> Column:
     """Struct of ``ids`` and ``offsets``, the byte at which each token begins, both as little-endian 32-bit integers.
 
     A null or empty text has no tokens. Texts are taken whole; a task holds the
-    tokens of a million characters or of the longest text.
+    tokens of ``CHUNK_CHARS`` characters or of the longest text.
     """
     shared = _shared(spark, rank_file)
 

@@ -9,6 +9,7 @@ import os
 import random
 import re
 from collections import Counter
+from sys import getsizeof
 
 import numpy as np
 import pytest
@@ -166,6 +167,17 @@ def test_a_run_of_tokens_decodes_to_its_part_of_the_text(rank_file):
         assert bpe.decode(ids[first:last], offsets[first:last]) == text.encode()[begin:end]
 
 
+def test_remembered_slices_stay_small(rank_file):
+    """Several workers of an executor keep such a table at once."""
+    with open(rank_file, "rb") as file:
+        bpe = byte_bpe.ByteBpe(file.read())
+    # Made-up numbers: 750,000 different slices.
+    bpe.encode([" ".join(map(str, range(start, start + 50_000))) for start in range(1_000_000, 1_750_000, 50_000)])
+    tables = [bpe.slices, bpe.slices.older]
+    held = sum(getsizeof(table) + sum(getsizeof(key) + getsizeof(value) for key, value in table.items()) for table in tables)
+    assert held < 75_000_000
+
+
 def test_blocks_join_to_the_states_of_one_long_run():
     classes = np.array(RNG.choices(range(11), k=10 * byte_bpe.BLOCK + 7), np.uint8)
     state, expected = byte_bpe.IN_WHITE, []
