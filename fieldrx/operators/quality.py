@@ -23,6 +23,7 @@ from fieldrx.functions.labels import canonical
 from fieldrx.functions.text import is_blank, strip_ws
 
 RESULT_COLUMNS = ["table_name", "rule", "column_name", "checked", "failed", "fail_rate"]
+TASK_ENTRIES = 500_000
 
 
 def fail_rate(checked: Column, failed: Column) -> Column:
@@ -258,9 +259,11 @@ def check_events(df: DataFrame, events: Events, parents: DataFrame, golden: Data
     Each fact becomes two short entries: its id, and its prescriber with date,
     region and one bit per rule that the fact breaks. Few entries are equal, so
     they are shuffled first and then counted; a task that counted a whole part
-    of a file would hold nearly all its entries at once. The counts alone tell
-    all results once the prescribers' master data is joined to them. ``parents``
-    holds the known prescriber ids and ``golden`` their trusted rows.
+    of a file would hold nearly all its entries at once. The rows are counted
+    beforehand, so that a task gets about ``TASK_ENTRIES`` entries however large
+    the table is. The counts alone tell all results once the prescribers' master
+    data is joined to them; the hint keeps Spark from sorting them for that.
+    ``parents`` holds the known prescriber ids and ``golden`` their trusted rows.
     """
     region = canonical(events.region_col, "region") if events.region_col else F.lit(None).cast("string")
     broken = _broken_rules(df, completeness, bounds, domains)
@@ -269,11 +272,12 @@ def check_events(df: DataFrame, events: Events, parents: DataFrame, golden: Data
                       region.alias("_label"), bits.alias("_broken"))
     names = ["is_row", "key", "day", "label", "broken"]
     entries = keyed.select(F.expr("stack(2, true, _key, null, null, 0, false, _person, _day, _label, _broken)").alias(*names))
-    summary = entries.repartition(*names).groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-2 * df.count() // TASK_ENTRIES))
+    summary = entries.repartition(tasks, *names).groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
     ids = parents.select(F.col("hcp_id").alias("_id")).where("_id is not null").distinct().withColumn("_parent", F.lit(True))
     trusted = golden.select(F.col("hcp_id").alias("_id"), "onboarded_date", F.col("region").alias("_region"), F.lit(True).alias("_golden"))
     people = ids.join(trusted, "_id", "full")
-    joined = summary.join(people, ~F.col("is_row") & (F.col("key") == F.col("_id")), "left")
+    joined = summary.join(people.hint("shuffle_hash"), ~F.col("is_row") & (F.col("key") == F.col("_id")), "left")
 
     known = F.col("key").isNotNull()
     row, person, in_golden = F.col("is_row"), ~F.col("is_row") & known, F.col("_golden")

@@ -66,3 +66,14 @@ def test_ids_are_counted_after_the_shuffle(stored):
     below = [plan[i + 1] for i, line in enumerate(plan) if "Exchange hashpartitioning(is_row" in line]
     assert below and not [line for line in below if "Aggregate" in line]
     assert {(r.rule, r.checked, r.failed) for r in checks.collect()} == {("uniqueness", 3, 1), ("references", 3, 1), ("consistency", 2, 2)}
+
+
+def test_more_facts_are_counted_in_more_tasks(stored, monkeypatch):
+    """Each task counts a bounded number of entries, of which every fact has two."""
+    monkeypatch.setattr(quality, "TASK_ENTRIES", 10, raising=False)
+    facts = stored([(f"r{i}", f"h{i}", "2025-01-01") for i in range(100)], "rx_id string, hcp_id string, day string")
+    people = stored([("h1", "2025-01-02", "Nordics")], "hcp_id string, onboarded_date string, region string")
+    checks = quality.check_events(facts, quality.Events("facts", "rx_id", "day"), people, people)
+    plan = checks._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert [line for line in plan if "Exchange hashpartitioning(is_row" in line and ", 20), REPARTITION_BY_NUM" in line]
+    assert {(r.rule, r.checked, r.failed) for r in checks.collect()} == {("uniqueness", 100, 0), ("references", 100, 99), ("consistency", 1, 1)}
