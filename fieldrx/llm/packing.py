@@ -3,9 +3,11 @@
 Documents become token pieces; only those longer than a sequence are cut. Full
 pieces are sequences already. The others are dealt into cells of a few thousand
 pieces, and a grouping genetic algorithm packs each cell: a child inherits
-whole well-filled sequences from one parent, loses the sequences of the other
-parent that share pieces with them, and best-fits what that displaced. Several
-islands per cell evolve apart, pass their elite to a neighbour, and go on.
+whole well-filled sequences from one parent and loses the sequences of the
+other parent that share pieces with them. What that displaced is swapped for
+shorter pieces where it fills a sequence better, and the rest is best-fitted.
+Several islands per cell evolve apart until they find nothing better, pass
+their elite to a neighbour, and go on.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -31,7 +34,9 @@ END_ID = 0
 CELL_PIECES = 4096
 ISLANDS = 2
 EPOCHS = 2
-CHILDREN = 6
+PATIENCE = 12
+PASSED_ON = 20  # one bin in so many
+PAIRED = 8  # bins with more pieces swap single ones only
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+"
 SPLIT_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
@@ -148,47 +153,83 @@ def fitness(lengths: list[int], bins: list[list[int]]) -> tuple[int, int]:
     return len(bins), -sum(sum(lengths[i] for i in members) ** 2 for members in bins)
 
 
+def exchange(lengths: list[int], waiting: list[int], bins: list[list[int]], capacity: int) -> list[int]:
+    """Swap waiting pieces for one or two shorter ones of a bin, where that fills it better; returns those that wait then."""
+    rest = sorted((lengths[i], i) for i in waiting)
+    for members in bins:
+        room = capacity - sum(lengths[i] for i in members)
+        if not room or not rest:
+            continue
+        gain, leaving, at = 0, (), 0
+        pairs = combinations(members, 2) if len(members) <= PAIRED else ()
+        for out in chain(((i,) for i in members), pairs):
+            size = sum(lengths[i] for i in out)
+            longest = bisect_left(rest, (size + room + 1, -1)) - 1
+            if longest >= 0 and rest[longest][0] - size > gain:
+                gain, leaving, at = rest[longest][0] - size, out, longest
+        if gain:
+            members.append(rest.pop(at)[1])
+            for i in leaving:
+                members.remove(i)
+                insort(rest, (lengths[i], i))
+    return [i for _, i in rest]
+
+
 def crossover(lengths: list[int], giver: list[list[int]], taker: list[list[int]], capacity: int, rng: random.Random) -> list[list[int]]:
+    """A child with some of the giver's fullest bins and most of the taker's.
+
+    The taker's emptiest bins and those that share pieces with the giver's are
+    taken apart. Few bins are passed on at a time: many would take apart nearly
+    all others, and the child would be a plain best fit again.
+    """
     ranked = sorted(giver, key=lambda members: -sum(lengths[i] for i in members))
-    injected = [members for members in ranked[: len(ranked) // 2 + 1] if rng.random() < 0.5]
+    injected = rng.sample(ranked[: len(ranked) // 2 + 1], -(-len(ranked) // PASSED_ON))
     present = {i for members in injected for i in members}
     kept, displaced = [], []
-    for members in taker:
+    for members in sorted(taker, key=lambda members: sum(lengths[i] for i in members)):
         if present.isdisjoint(members):
             kept.append(list(members))
         else:
             displaced += [i for i in members if i not in present]
-    child = [list(members) for members in injected] + kept
+    emptiest = -(-len(kept) // PASSED_ON)
+    displaced += [i for members in kept[:emptiest] for i in members]
+    child = [list(members) for members in injected] + kept[emptiest:]
+    for _ in range(2):
+        displaced = exchange(lengths, displaced, child, capacity)
     best_fit(lengths, displaced, child, capacity)
     return child
 
 
 def evolve(lengths: list[int], elites: list[list[int]], capacity: int, seed: int) -> list[int]:
-    """One epoch of an island: the best packing found, as the bin of each piece."""
+    """One epoch of an island: the best packing found, as the bin of each piece.
+
+    It ends when no packing can have fewer bins, or when ``PATIENCE`` children
+    in a row have brought no packing with fewer.
+    """
     rng = random.Random(seed)
+    least = -(-sum(lengths) // capacity)
     population = []
     for bin_of in elites:
         bins: list[list[int]] = [[] for _ in range(max(bin_of) + 1)]
         for item, b in enumerate(bin_of):
             bins[b].append(item)
         population.append(bins)
-    while len(population) < 3:
+    while len(population) < 3 and least not in map(len, population):
         bins = []
         first = rng.sample(range(len(lengths)), len(lengths) // 8 * len(population))
         best_fit(lengths, first, bins, capacity)
         chosen = set(first)
         best_fit(lengths, [i for i in range(len(lengths)) if i not in chosen], bins, capacity)
         population.append(bins)
-    least = -(-sum(lengths) // capacity)
-    for _ in range(CHILDREN):
-        population.sort(key=lambda bins: fitness(lengths, bins))
-        if len(population[0]) == least:
-            break
+    population.sort(key=lambda bins: fitness(lengths, bins))
+    waited = 0
+    while len(population[0]) > least and waited < PATIENCE:
         giver, taker = rng.sample(population, 2)
-        population[-1] = crossover(lengths, giver, taker, capacity, rng)
-    best = min(population, key=lambda bins: fitness(lengths, bins))
+        child = crossover(lengths, giver, taker, capacity, rng)
+        waited = 0 if len(child) < len(population[0]) else waited + 1
+        population = sorted([*population, child], key=lambda bins: fitness(lengths, bins))[:-1]
     bin_of = [0] * len(lengths)
-    for b, members in enumerate(best):
+    for b, members in enumerate(population[0]):
         for item in members:
             bin_of[item] = b
     return bin_of

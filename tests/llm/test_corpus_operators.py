@@ -213,6 +213,18 @@ def test_packed_tokens_round_trip(docs, empty):
     assert packing.pack_documents(empty, file).count() == 0
 
 
+def test_search_needs_fewer_sequences_than_best_fit():
+    """Pieces of a quarter to half a sequence are hard to pack: best fit alone leaves much room."""
+    rng = random.Random(5)
+    lengths = sorted(rng.randint(512, 1024) for _ in range(1000))
+    plain: list[list[int]] = []
+    packing.best_fit(lengths, list(range(1000)), plain, 2048)
+    found = packing.evolve(lengths, [], 2048, 1)
+    filled = np.bincount(found, weights=lengths)
+    assert len(found) == 1000 and filled.min() > 0 and filled.max() <= 2048
+    assert len(filled) <= 0.98 * len(plain)
+
+
 def test_quality_measures_equal_definition():
     for text in [text or "" for text in TEXTS if text is not LONG] + ["a b c a b c\nq\nq\n\n#$ <x>"]:
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
