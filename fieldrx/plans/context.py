@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldrx.functions.dates import AS_OF, TrendWindows
 from fieldrx.operators import answers, curate, governance, metrics, search
-from fieldrx.operators.layout import spread_null_key
+from fieldrx.operators.layout import shuffled_by, spread_null_key
 from fieldrx.session import checkpoint_dir
 from fieldrx.sources.layers import Layers
 from fieldrx.sources.raw import RawTables
@@ -62,7 +62,8 @@ class Context:
     def tagged_rx(self) -> DataFrame:
         # The load time is not part of a curated prescription; leaving it out
         # keeps it out of the scan and out of the deduplication's hash key.
-        return curate.tag_prescriptions(self.raw.prescriptions.drop("loaded_at"), self.raw.prescribers)
+        rx = self.raw.prescriptions.drop("loaded_at")
+        return curate.tag_prescriptions(shuffled_by(rx, rx.columns), self.raw.prescribers)
 
     @cached_property
     def clean_rx(self) -> DataFrame:
@@ -72,7 +73,8 @@ class Context:
     def loaded_rx(self) -> DataFrame:
         """Clean prescriptions with the time each was first loaded."""
         rx = self.raw.prescriptions
-        first = rx.groupBy(*[c for c in rx.columns if c != "loaded_at"]).agg(F.min("loaded_at").alias("loaded_at"))
+        keys = [c for c in rx.columns if c != "loaded_at"]
+        first = shuffled_by(rx, keys).groupBy(*keys).agg(F.min("loaded_at").alias("loaded_at"))
         return curate.clean_prescriptions(curate.tag_prescriptions(first, self.raw.prescribers), keep=["loaded_at"])
 
     @cached_property

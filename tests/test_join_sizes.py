@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fieldrx.operators import governance, quality, search
+from fieldrx.operators import governance, layout, quality, search
+from fieldrx.plans.context import Context
+from fieldrx.sources.raw import RawTables
 
 # Notes and names are made up for these tests.
 NOTES = [("n1", "Met Dr. Ada Holm today."), ("n2", "ada holm and Plato were away."), ("n3", "Nobody was there.")]
@@ -77,3 +79,18 @@ def test_more_facts_are_counted_in_more_tasks(stored, monkeypatch):
     plan = checks._jdf.queryExecution().executedPlan().toString().splitlines()
     assert [line for line in plan if "Exchange hashpartitioning(is_row" in line and ", 20), REPARTITION_BY_NUM" in line]
     assert {(r.rule, r.checked, r.failed) for r in checks.collect()} == {("uniqueness", 100, 0), ("references", 100, 99), ("consistency", 1, 1)}
+
+
+@pytest.mark.parametrize("name", ["tagged_rx", "loaded_rx"])
+def test_repeated_prescriptions_are_removed_after_the_shuffle(spark, stored, monkeypatch, name):
+    """Prescriptions hardly ever repeat, so each task gets a bounded number of them before it looks for repeats."""
+    monkeypatch.setattr(layout, "TASK_ROWS", 10, raising=False)
+    rx = stored([(f"r{i % 100}", "h1", "Oralyn", 5, "2025-01-01", "2025-01-02", 1.5) for i in range(101)],
+                "prescription_id string, hcp_id string, product string, quantity int, prescription_date string, loaded_at string, copay_amount double")
+    people = stored([("h1",)], "hcp_id string")
+    found = getattr(Context(spark, raw=RawTables(spark, prescriptions=rx, prescribers=people)), name)
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [plan[i + 1] for i, line in enumerate(plan) if "Exchange hashpartitioning(prescription_id" in line and ", 11), REPARTITION_BY_NUM" in line]
+    assert len(below) == 1 and "Aggregate" not in below[0]
+    assert not [line for line in plan if "Exchange hashpartitioning(prescription_id" in line and "ENSURE_REQUIREMENTS" in line]
+    assert found.count() == 100
